@@ -13,7 +13,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from weekpulse.functions.time import CALENDAR, ISO
 from weekpulse.operators import dimensions as D
@@ -28,12 +27,24 @@ log = logging.getLogger(__name__)
 FACT_COLUMNS = ["business_id", "week", "checkin_count", "average_stars", "name", "state", "categories"]
 
 
+def build_totals(tables: Tables, basis: str = CALENDAR) -> DataFrame:
+    """Additive weekly totals of valid check-ins and reviews (one row per fact row)."""
+    return S.weekly_totals(E.checkin_events(tables.checkin, basis), E.review_events(tables.review, basis))
+
+
+def build_series(tables: Tables, basis: str = CALENDAR) -> DataFrame:
+    """The merged weekly series, without business attributes, as a lazy plan."""
+    return S.series_from_totals(build_totals(tables, basis))
+
+
 def build_fact(tables: Tables, basis: str = CALENDAR) -> DataFrame:
     """The weekly fact as a lazy plan over the source tables."""
-    checkins = E.checkin_events(tables.checkin, basis)
-    reviews = E.review_events(tables.review, basis)
-    series = S.weekly_series(checkins, reviews)
-    return D.enrich(series, tables.business).select(*FACT_COLUMNS)
+    return D.enrich(build_series(tables, basis), tables.business).select(*FACT_COLUMNS)
+
+
+def build_bridge(tables: Tables, basis: str = CALENDAR) -> DataFrame:
+    """The category bridge as a lazy plan; active ids come from the series alone."""
+    return D.category_bridge(build_series(tables, basis), tables.business)
 
 
 @dataclass(frozen=True)
@@ -115,8 +126,7 @@ SELECT business_id, week, round(avg(stars), 1) AS average_stars FROM reviews GRO
 
 def merge_weekly_series(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly counts and ratings merged, the latest rating carried forward."""
-    t = Tables(spark, folder)
-    return S.weekly_series(E.checkin_events(t.checkin), E.review_events(t.review))
+    return build_series(Tables(spark, folder))
 
 
 MERGE_WEEKLY_SERIES_SQL = f"WITH {Q.series_ctes()} SELECT * FROM series"
@@ -170,9 +180,7 @@ SELECT 'review' AS source, business_id, date AS raw_value FROM parsed_reviews WH
 
 def rating_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """For each series row, the week its rating came from and how many rows it was carried."""
-    t = Tables(spark, folder)
-    totals = S.weekly_totals(E.checkin_events(t.checkin), E.review_events(t.review))
-    return S.rating_staleness(totals)
+    return S.rating_staleness(build_totals(Tables(spark, folder)))
 
 
 RATING_STALENESS_SQL = f"""WITH {Q.series_ctes()},
