@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # Separator of the packed list columns (categories, check-in times, friends):
 # a comma with any whitespace around it.
@@ -25,3 +26,10 @@ def split_list(col: str | Column) -> Column:
 def friend_ids(col: str | Column) -> Column:
     """The ids of a friends list: split pieces, without empty pieces and ``None``."""
     return F.filter(split_list(col), lambda p: (p != F.lit("")) & (p != F.lit("None")))
+
+
+def as_list(df: DataFrame, column: str) -> Column:
+    """``column`` as a list: split when it is still packed text, as is when already a list."""
+    if isinstance(df.schema[column].dataType, ArrayType):
+        return F.col(column)
+    return split_list(column)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekpulse.functions.text import split_list
+from weekpulse.functions.text import as_list, split_list
 
 # Columns of the business dimension that the weekly fact carries.
 FACT_ATTRIBUTES = ["name", "state", "categories"]
@@ -40,7 +40,7 @@ def enrich(fact: DataFrame, business: DataFrame) -> DataFrame:
     dimension below the broadcast threshold, otherwise a sort-merge join that
     reuses the fact's partitioning on ``business_id``.
     """
-    dim = business.select("business_id", "name", "state", split_list("categories").alias("categories"))
+    dim = business.select("business_id", "name", "state", as_list(business, "categories").alias("categories"))
     return fact.join(dim, "business_id", "left")
 
 
@@ -59,7 +59,7 @@ def category_bridge(fact: DataFrame, business: DataFrame) -> DataFrame:
     return active.select(
         "business_id",
         "name",
-        F.explode(F.array_distinct(split_list("categories"))).alias("category"),
+        F.explode(F.array_distinct(as_list(business, "categories"))).alias("category"),
     )
 
 

@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from weekpulse.functions.text import split_list
+from weekpulse.functions.text import as_list
 from weekpulse.functions.time import CALENDAR, parse_time, week_key
 
 
 def checkin_pieces(checkin: DataFrame) -> DataFrame:
     """One row per piece of each packed check-in text: ``business_id, piece``.
 
-    Null texts give no piece; ``""`` gives one empty piece.
+    Null texts give no piece; ``""`` gives one empty piece.  ``date`` may
+    also arrive already split into a list.
     """
-    return checkin.select("business_id", F.explode(split_list("date")).alias("piece"))
+    return checkin.select("business_id", F.explode(as_list(checkin, "date")).alias("piece"))
 
 
 def _count_rejected(df: DataFrame, observation: Observation | None, rejected: Column) -> DataFrame:

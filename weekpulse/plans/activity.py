@@ -56,14 +56,15 @@ class ActivityOutputs:
     rejected_reviews: int
 
 
-def run_weekly_activity(spark: SparkSession, folder: str, out_root: str, basis: str = CALENDAR) -> ActivityOutputs:
+def run_weekly_activity(spark: SparkSession, tables, out_root: str, basis: str = CALENDAR) -> ActivityOutputs:
     """Build and store the fact, catalog and bridge under ``out_root``.
 
-    Checks that ``business_id`` is unique before joining, and counts the
-    check-in pieces and reviews left out for a missing or invalid time while
-    the fact is written (no extra pass over the events).
+    ``tables`` supplies ``business``, ``checkin`` and ``review`` frames (a
+    :class:`Tables` or any object with those attributes).  Checks that
+    ``business_id`` is unique before joining, and counts the check-in pieces
+    and reviews left out for a missing or invalid time while the fact is
+    written (no extra pass over the events).
     """
-    tables = Tables(spark, folder)
     zones = Zones(out_root)
     D.assert_unique(tables.business, "business_id")
 
@@ -90,7 +91,7 @@ def run_weekly_activity(spark: SparkSession, folder: str, out_root: str, basis:
 
 
 def _run(spark: SparkSession, folder: str, out_root: str | None, basis: str) -> ActivityOutputs:
-    return run_weekly_activity(spark, folder, out_root or work_root(spark), basis)
+    return run_weekly_activity(spark, Tables(spark, folder), out_root or work_root(spark), basis)
 
 
 # ---------------------------------------------------------------------------
