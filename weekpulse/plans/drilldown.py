@@ -13,22 +13,32 @@ from weekpulse.functions.time import ISO
 from weekpulse.operators import lookups as L
 from weekpulse.operators.events import checkin_events, review_events
 from weekpulse.plans import sql_parts as Q
-from weekpulse.plans.activity import build_bridge, build_fact
+from weekpulse.functions.text import as_list
+from weekpulse.plans.activity import build_bridge, build_fact, restrict_to
 from weekpulse.sources.tables import Tables
 
 NAME = "Copper Kettle Coffee"
 CATEGORY = "Coffee & Tea"
 
 
+def _pair_tables(spark: SparkSession, folder: str, name: str | None, category: str):
+    """Tables cut down to the businesses of one category (and name, if given)."""
+    t = Tables(spark, folder)
+    business = t.business.where(F.array_contains(as_list(t.business, "categories"), F.lit(category)))
+    if name is not None:
+        business = business.where(F.col("name") == F.lit(name))
+    return restrict_to(t, business)
+
+
 def names_in_category(spark: SparkSession, folder: str, category: str = CATEGORY) -> DataFrame:
-    return L.names_in_category(build_bridge(Tables(spark, folder)), category)
+    return L.names_in_category(build_bridge(_pair_tables(spark, folder, None, category)), category)
 
 
 NAMES_IN_CATEGORY_SQL = f"WITH {Q.bridge_ctes()} SELECT DISTINCT name FROM bridge WHERE category = '{CATEGORY}'"
 
 
 def business_series(spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY) -> DataFrame:
-    return L.business_series(build_fact(Tables(spark, folder)), name, category)
+    return L.business_series(build_fact(_pair_tables(spark, folder, name, category)), name, category)
 
 
 def _series_sql(basis: str = "calendar") -> str:
@@ -45,7 +55,8 @@ BUSINESS_SERIES_SQL = _series_sql() + " SELECT * FROM series_rows"
 
 
 def chart_series(spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY) -> DataFrame:
-    return L.chart_series(L.business_series(build_fact(Tables(spark, folder)), name, category))
+    fact = build_fact(_pair_tables(spark, folder, name, category))
+    return L.chart_series(L.business_series(fact, name, category))
 
 
 # Chart date of a calendar key: the Sunday of week w counted from the year's first Monday.
@@ -59,7 +70,7 @@ FROM series_rows"""
 
 
 def chart_series_iso(spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY) -> DataFrame:
-    fact = build_fact(Tables(spark, folder), ISO)
+    fact = build_fact(_pair_tables(spark, folder, name, category), ISO)
     return L.chart_series(L.business_series(fact, name, category), iso=True)
 
 
