@@ -17,12 +17,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Size of the hashed feature space: 2^18 buckets.
-FEATURES = 1 << 18
+# Size of the hashed feature space: 2^16 buckets.  Larger spaces gave no
+# better held-out error and make each iteration's gradient aggregate larger.
+FEATURES = 1 << 16
 LOWEST, HIGHEST = 1.0, 5.0
 
 
-def stars_pipeline(features: int = FEATURES, reg: float = 0.1, iterations: int = 30) -> Pipeline:
+def stars_pipeline(features: int = FEATURES, reg: float = 0.1, iterations: int = 15) -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
