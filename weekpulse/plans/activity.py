@@ -91,7 +91,8 @@ def run_weekly_activity(spark: SparkSession, tables, out_root: str, basis: str =
     fact = D.enrich(S.weekly_series(checkins, reviews), tables.business).select(*FACT_COLUMNS)
 
     fact_path = zones.aggregated(FACT)
-    fact.sortWithinPartitions("business_id", "week").write.mode("overwrite").parquet(fact_path)
+    # Sorting each file by name lets drill-down lookups skip row groups by their statistics.
+    fact.sortWithinPartitions("name", "business_id", "week").write.mode("overwrite").parquet(fact_path)
     rejected_checkins = int(checkin_obs.get.get("rejected", 0) or 0)
     rejected_reviews = int(review_obs.get.get("rejected", 0) or 0)
     log.info("weekly fact written to %s; rejected %d check-in pieces and %d reviews",
