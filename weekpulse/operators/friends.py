@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.functions.text import friend_ids
+from weekpulse.sources.zones import checkpoint_root
 
 # Upper bound on rounds; the algorithm needs O(log^2 n) of them.
 MAX_ROUNDS = 64
@@ -89,6 +90,7 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     ``links`` holds undirected pairs in columns ``x`` and ``y``; links to
     ids outside ``vertices`` must already be removed.
     """
+    checkpoint_root(links.sparkSession)
     edges = _normalise(links).checkpoint()
     for _ in range(MAX_ROUNDS):
         step = _small_star(_large_star(edges)).checkpoint()

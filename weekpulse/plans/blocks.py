@@ -21,7 +21,7 @@ from weekpulse.plans import sql_parts as Q
 from weekpulse.plans.activity import FACT_COLUMNS, build_bridge, build_fact, build_series, run_weekly_activity
 from weekpulse.plans.drilldown import CATEGORY
 from weekpulse.sources.tables import BUSINESS, CHECKIN, REVIEW, REVIEWER, TIP, Tables, read_table
-from weekpulse.sources.zones import Zones, work_root
+from weekpulse.sources.zones import Zones, checkpoint_root, work_root
 
 # ---------------------------------------------------------------------------
 # Scans and sinks
@@ -291,6 +291,7 @@ def with_position(df: DataFrame, order: list) -> DataFrame:
     rows, and its offset is the number of rows in earlier partitions, taken
     from a table with one row per partition.
     """
+    checkpoint_root(df.sparkSession)
     sorted_rows = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the partition count bounds this window.

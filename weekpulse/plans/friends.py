@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from weekpulse.operators import friends as Fr
 from weekpulse.plans import sql_parts as Q
 from weekpulse.sources.tables import Tables
-from weekpulse.sources.zones import checkpoint_root
 
 
 def friend_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +41,5 @@ FROM reviewer r LEFT JOIN flagged f ON r.user_id = f.user_id GROUP BY r.user_id"
 
 
 def friend_components(spark: SparkSession, folder: str) -> DataFrame:
-    checkpoint_root(spark)
     reviewer = Tables(spark, folder).reviewer
     return Fr.friend_components(reviewer, Fr.friend_edges(reviewer))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from weekpulse.operators import dimensions as D
 from weekpulse.operators import series as S
-from weekpulse.sources.zones import path_exists
+from weekpulse.sources.zones import checkpoint_root, path_exists
 
 BATCH = "_batch"
 
@@ -101,6 +101,7 @@ class FactStore:
             else:
                 combined = stored.join(new_totals, ["business_id", "week"], "left_anti").unionByName(new_totals)
             # Checkpointed, so the write below does not read the path it writes.
+            checkpoint_root(spark)
             combined = combined.checkpoint()
         else:
             combined = new_totals
