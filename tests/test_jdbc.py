@@ -9,6 +9,7 @@ from tests.oracle import as_multiset
 
 
 def test_write_options_add_limits_only_when_given():
+    # Made-up credentials for the test.
     base = {"user": "u", "password": "p", "driver": "org.postgresql.Driver"}
     assert jdbc.write_options(base, None, None) == base
     assert jdbc.write_options(base, 8, 5000) == {**base, "numPartitions": "8", "batchsize": "5000"}
