@@ -187,3 +187,28 @@ def test_archive_to_fact_matches_sql_over_expanded_lines(spark, medium, tmp_path
         assert os.path.exists(os.path.join(root, zone, "_SUCCESS")), zone
     rerun = P.archive_to_fact(spark, medium, root)
     assert as_multiset(tuple(r) for r in rerun.collect()) == as_multiset(want)
+
+
+def test_read_parts_merges_columns_by_name(spark, tmp_path):
+    from weekpulse.sources.tables import read_parts
+
+    # Made-up deliveries with different column sets.
+    spark.createDataFrame([("u1", "t1")], "user_id string, text string").write.parquet(str(tmp_path / "a" / "part1"))
+    spark.createDataFrame([("u2", "t2", 3), ("u2", "t2", 3)], "user_id string, text string, compliment_count long").write.parquet(str(tmp_path / "a" / "part2"))
+    rows = read_parts(spark, str(tmp_path / "a" / "part*")).collect()
+    assert sorted((r.user_id, r.compliment_count) for r in rows) == [("u1", None), ("u2", 3), ("u2", 3)]
+    with pytest.raises(Exception):
+        read_parts(spark, str(tmp_path / "nothing-*")).collect()
+
+
+def test_read_fact_from_parquet(spark, medium, tmp_path):
+    from weekpulse.plans.activity import run_weekly_activity
+    from weekpulse.sources.serving import read_fact
+    from weekpulse.sources.tables import Tables
+
+    path = run_weekly_activity(spark, Tables(spark, medium), str(tmp_path)).fact
+    fact = read_fact(spark, parquet_path=path, persist=True)
+    assert fact.count() == spark.read.parquet(path).count()
+    fact.unpersist()
+    with pytest.raises(ValueError):
+        read_fact(spark)

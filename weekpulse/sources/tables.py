@@ -38,3 +38,14 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def read_parts(spark: SparkSession, *paths: str) -> DataFrame:
+    """Concatenate Parquet files or globs, matching columns by name and keeping every row.
+
+    Files with different column sets merge into one schema, a column missing
+    from a file reading as null.  A path that matches nothing is an error.
+    """
+    if not paths:
+        raise ValueError("no paths given")
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
