@@ -26,6 +26,8 @@ from weekpulse.sources.zones import BRIDGE, CATALOG, FACT, Zones, work_root
 log = logging.getLogger(__name__)
 
 FACT_COLUMNS = ["business_id", "week", "checkin_count", "average_stars", "name", "state", "categories"]
+# Rejected check-in pieces and reviews of the last run, stored beside the fact.
+REJECTED_REPORT = "rejected_counts"
 
 
 def build_totals(tables: Tables, basis: str = CALENDAR) -> DataFrame:
@@ -97,6 +99,10 @@ def run_weekly_activity(spark: SparkSession, tables, out_root: str, basis: str =
     rejected_reviews = int(review_obs.get.get("rejected", 0) or 0)
     log.info("weekly fact written to %s; rejected %d check-in pieces and %d reviews",
              fact_path, rejected_checkins, rejected_reviews)
+    report = spark.createDataFrame(
+        [("checkin", rejected_checkins), ("review", rejected_reviews)], "source string, rejected long"
+    )
+    report.coalesce(1).write.mode("overwrite").parquet(zones.aggregated(REJECTED_REPORT))
 
     # The category tables start from the stored fact, so the fact's plan runs once.
     stored = spark.read.parquet(fact_path)

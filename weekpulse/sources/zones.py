@@ -67,8 +67,9 @@ def s3a_options(endpoint: str, access_key: str, secret_key: str, path_style: boo
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    when the session has none (a local session) is a fresh local folder set.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
+    every executor can reach; a cluster session without one is an error.
+    Only a local session without one gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -76,6 +77,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="weekpulse-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
