@@ -212,3 +212,30 @@ def test_read_fact_from_parquet(spark, medium, tmp_path):
     fact.unpersist()
     with pytest.raises(ValueError):
         read_fact(spark)
+
+
+def test_archive_files_expand_like_archive_rows(spark, medium, tmp_path):
+    from weekpulse.sources.archive import archive_lines, expand_archive_files, expand_archives, unreadable_archives
+
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT archive_id, content FROM read_parquet('{medium}/landing_archive.parquet')").fetchall()
+    paths = []
+    for archive_id, content in rows:
+        path = tmp_path / f"{archive_id}.tar"
+        path.write_bytes(bytes(content))
+        paths.append((archive_id, str(path)))
+    by_path = expand_archive_files(spark.createDataFrame(paths, "archive_id long, path string")).cache()
+    by_row = expand_archives(spark.read.parquet(f"{medium}/landing_archive.parquet")).cache()
+    assert as_multiset(map(tuple, archive_lines(by_path).collect())) == as_multiset(map(tuple, archive_lines(by_row).collect()))
+    assert {r.archive_id for r in unreadable_archives(by_path).collect()} == {r.archive_id for r in unreadable_archives(by_row).collect()}
+
+
+def test_long_members_leave_in_chunks(spark, monkeypatch):
+    from weekpulse.sources import archive
+
+    monkeypatch.setattr(archive, "CHUNK_LINES", 3)
+    data = "".join(f"line {i}\n" for i in range(10)).encode()
+    whole = _made_up_tar({"dataset/a.json": data})
+    assert read_archive(whole) == [("dataset/a.json", [f"line {i}" for i in range(10)])]
+    chunks = list(archive._member_chunks(lambda: io.BytesIO(whole)))
+    assert [(first, len(lines)) for _, first, lines in chunks] == [(1, 3), (4, 3), (7, 3), (10, 1)]
