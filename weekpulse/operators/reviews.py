@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekpulse.sources.zones import checkpoint_root
+
 # The heavy-hitter summary runs in Python workers; sending this module's
 # functions by value means executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -113,10 +115,13 @@ def heavy_hitters(
     the sum undercounts each key by at most ``error * N``.  A key is reported
     when its estimate reaches ``(share - error) * N``, so every key with a
     true share of ``share`` is listed and none below ``share - 2 * error``.
-    The total ``N`` comes from the same summaries as a scalar subquery.
+    The merged summaries (at most ``k`` rows per input partition) are
+    checkpointed after the one pass over the input; the total ``N`` is then
+    read from them as a scalar subquery.
     """
     k = math.ceil(1 / error)
-    merged = heavy_hitter_summaries(keys, key, k).groupBy(key).agg(F.sum("count").alias("count"))
+    checkpoint_root(keys.sparkSession)
+    merged = heavy_hitter_summaries(keys, key, k).groupBy(key).agg(F.sum("count").alias("count")).checkpoint()
     total = merged.where(F.col(key).isNull()).select(F.col("count").cast("double"))
     return merged.where(
         F.col(key).isNotNull() & (F.col("count") >= F.lit(share - error) * total.scalar())
