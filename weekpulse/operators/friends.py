@@ -84,6 +84,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(moved.unionByName(centre))
 
 
+def _differs(old: DataFrame, new: DataFrame) -> bool:
+    """Whether two edge sets differ, in one join of both (edges are distinct in each)."""
+    both = old.withColumn("_old", F.lit(True)).join(new.withColumn("_new", F.lit(True)), ["a", "b"], "full_outer")
+    return both.where(F.col("_old").isNull() | F.col("_new").isNull()).limit(1).count() > 0
+
+
 def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``vertex, component`` (the smallest vertex id of its component) for every vertex.
 
@@ -94,9 +100,9 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     edges = _normalise(links).checkpoint()
     for _ in range(MAX_ROUNDS):
         step = _small_star(_large_star(edges)).checkpoint()
-        changed = step.exceptAll(edges).limit(1).count() + edges.exceptAll(step).limit(1).count()
+        changed = _differs(edges, step)
         edges = step
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")

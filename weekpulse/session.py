@@ -30,8 +30,11 @@ def recommended_conf(cores: int, checkpoint_dir: str | None = None) -> dict[str,
     return conf
 
 
-def build_session(app: str, cores: int, checkpoint_dir: str | None = None, master: str | None = None, **extra: str) -> SparkSession:
-    builder = SparkSession.builder.appName(app)
+def build_session(
+    app: str, cores: int, checkpoint_dir: str | None = None, master: str | None = None, ui: bool = False, **extra: str
+) -> SparkSession:
+    """A session with :func:`recommended_conf`; the web UI stays off unless asked for."""
+    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", str(ui).lower())
     if master:
         builder = builder.master(master)
     for key, value in {**recommended_conf(cores, checkpoint_dir), **extra}.items():

@@ -131,18 +131,7 @@ def stream_weekly_activity(checkins: DataFrame, reviews: DataFrame, business: Da
     ones and the touched businesses' series are rebuilt, so a late review
     also corrects the ratings carried into later weeks.
     """
-    c = E.checkin_events(checkins).select("business_id", "week", F.lit(None).cast("double").alias("stars"), F.lit(1).alias("is_checkin"))
-    r = E.review_events(reviews).select("business_id", "week", F.col("stars").cast("double"), F.lit(0).alias("is_checkin"))
-    totals = (
-        c.unionByName(r)
-        .groupBy("business_id", "week")
-        .agg(
-            F.sum("is_checkin").cast("long").alias("checkin_count"),
-            F.sum(1 - F.col("is_checkin")).cast("long").alias("reviews"),
-            F.sum("stars").alias("stars_sum"),
-            F.count("stars").alias("stars_n"),
-        )
-    )
+    totals = S.weekly_totals(E.checkin_events(checkins), E.review_events(reviews))
     store = FactStore(root)
     run_available(
         totals.writeStream.outputMode("update").foreachBatch(
