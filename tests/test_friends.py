@@ -7,7 +7,6 @@ import os
 import duckdb
 import pytest
 
-from weekpulse.functions.text import friend_ids
 from weekpulse.operators.friends import connected_components
 from weekpulse.plans import friends as P
 from tests.oracle import assert_same_rows

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-
 import duckdb
-import pytest
 
 from weekpulse.plans import reviews as P
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -59,7 +55,7 @@ def test_rating_median_rank_within_tolerance(spark, medium):
 
 def test_heavy_hitters_against_exact_counts(spark, medium):
     got = {r.business_id: r.approx_checkins for r in P.approx_checkin_heavy_hitters(spark, medium).collect()}
-    _, counts = duckdb_rows(medium, P.Q.event_ctes and f"WITH {P.Q.event_ctes()} SELECT business_id, count(*) FROM checkins GROUP BY 1")
+    _, counts = duckdb_rows(medium, f"WITH {P.Q.event_ctes()} SELECT business_id, count(*) FROM checkins GROUP BY 1")
     exact = dict(counts)
     total = sum(exact.values())
     for b, c in exact.items():

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from weekpulse.plans import activity as A
@@ -135,6 +134,6 @@ def test_late_reviews_drop_only_closed_weeks(spark, tmp_path):
                 os.utime(inbox / f"b{i}.parquet", (1_600_000_000 + 60 * i, 1_600_000_000 + 60 * i))
     stream = J.folder_stream(spark, str(inbox), spark.createDataFrame([], schema).schema, max_files=1)
     J.stream_late_reviews(stream, str(tmp_path / "out"), str(tmp_path / "cp"), delay="7 days")
-    got = {r.week: (r.reviews, r.average_stars) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    got = {r.iso_week: (r.reviews, r.average_stars) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got[202002] == (1, 4.0)
     assert got[202010] == (2, 2.5)

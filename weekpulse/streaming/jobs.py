@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekpulse.functions.time import week_key
+from weekpulse.functions.time import ISO, week_key
 from weekpulse.operators import events as E
 from weekpulse.operators import series as S
 from weekpulse.sources import raw as Rw
@@ -105,7 +105,8 @@ def late_review_ratings(reviews: DataFrame, delay: str = "30 days") -> DataFrame
     review time seen, less ``delay``) is dropped instead of reopening it.
     Review times carry no zone; they are placed on the time line as UTC, and
     the window's first day is taken back by day arithmetic, so the result
-    does not depend on the session time zone.
+    does not depend on the session time zone.  The windows are true ISO
+    weeks, so they are keyed by ISO year and week.
     """
     events = E.review_events(reviews).withColumn("event_time", F.timestamp_seconds(F.unix_timestamp("review_time")))
     week = F.window("event_time", "7 days", startTime="4 days")
@@ -114,7 +115,7 @@ def late_review_ratings(reviews: DataFrame, delay: str = "30 days") -> DataFrame
         .groupBy("business_id", week.alias("w"))
         .agg(F.count(F.lit(1)).alias("reviews"), F.round(F.avg("stars"), 1).alias("average_stars"))
         .withColumn("week_start", F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int")))
-        .select("business_id", week_key("week_start").alias("week"), "week_start", "reviews", "average_stars")
+        .select("business_id", week_key("week_start", ISO).alias("iso_week"), "week_start", "reviews", "average_stars")
     )
 
 
