@@ -27,6 +27,7 @@ CASES = [
     ("business_activity_summary", R.business_activity_summary, R.BUSINESS_ACTIVITY_SUMMARY_SQL),
     ("top_businesses_per_category", R.top_businesses_per_category, R.TOP_BUSINESSES_PER_CATEGORY_SQL),
     ("peak_week_per_business", R.peak_week_per_business, R.PEAK_WEEK_PER_BUSINESS_SQL),
+    ("tip_weekly_activity", R.tip_weekly_activity, R.TIP_WEEKLY_ACTIVITY_SQL),
 ]
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekpulse.operators import rollups as R
 from weekpulse.operators import series as S
+from pyspark.sql import functions as F
+
+from weekpulse.functions.time import parse_time, week_key
 from weekpulse.operators.events import checkin_events
 from weekpulse.plans import sql_parts as Q
 from weekpulse.plans.activity import build_bridge, build_fact, build_series, build_totals
@@ -112,3 +115,22 @@ PEAK_WEEK_PER_BUSINESS_SQL = f"""WITH {Q.event_ctes()},
 counts AS (SELECT business_id, week, count(*) AS checkin_count FROM checkins GROUP BY business_id, week),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY checkin_count DESC, week) AS r FROM counts)
 SELECT business_id, week, checkin_count FROM ranked WHERE r = 1"""
+
+
+def tip_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Tips and their compliments per business and week, by the same time and week rules.
+
+    Every delivered tip row counts, repeats included, as check-ins and reviews do;
+    tips without a valid time are left out.
+    """
+    tips = Tables(spark, folder).tip.select("business_id", "compliment_count", parse_time("date").alias("tip_time"))
+    return (
+        tips.where(F.col("tip_time").isNotNull())
+        .groupBy("business_id", week_key("tip_time").alias("week"))
+        .agg(F.count(F.lit(1)).alias("tips"), F.coalesce(F.sum("compliment_count"), F.lit(0)).cast("long").alias("compliments"))
+    )
+
+
+TIP_WEEKLY_ACTIVITY_SQL = f"""WITH t AS (SELECT business_id, compliment_count, {Q.parse('date')} AS t FROM tip)
+SELECT business_id, {Q.week('t')} AS week, count(*) AS tips, CAST(coalesce(sum(compliment_count), 0) AS BIGINT) AS compliments
+FROM t WHERE t IS NOT NULL GROUP BY business_id, week"""
