@@ -1,14 +1,13 @@
-"""Roll-up queries over the weekly fact: orphans, inactive businesses and group totals."""
+"""Roll-up queries over the weekly fact (orphans, inactive businesses, group totals) and tips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from weekpulse.operators import rollups as R
-from weekpulse.operators import series as S
 from pyspark.sql import functions as F
 
 from weekpulse.functions.time import parse_time, week_key
+from weekpulse.operators import rollups as R
+from weekpulse.operators import series as S
 from weekpulse.operators.events import checkin_events
 from weekpulse.plans import sql_parts as Q
 from weekpulse.plans.activity import build_bridge, build_fact, build_series, build_totals
