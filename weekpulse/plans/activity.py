@@ -99,8 +99,9 @@ def run_weekly_activity(spark: SparkSession, tables, out_root: str, basis: str =
     rejected_reviews = int(review_obs.get.get("rejected", 0) or 0)
     log.info("weekly fact written to %s; rejected %d check-in pieces and %d reviews",
              fact_path, rejected_checkins, rejected_reviews)
-    report = spark.createDataFrame(
-        [("checkin", rejected_checkins), ("review", rejected_reviews)], "source string, rejected long"
+    report = spark.sql(
+        "SELECT * FROM VALUES ('checkin', CAST(:checkins AS BIGINT)), ('review', CAST(:reviews AS BIGINT)) AS t(source, rejected)",
+        args={"checkins": rejected_checkins, "reviews": rejected_reviews},
     )
     report.coalesce(1).write.mode("overwrite").parquet(zones.aggregated(REJECTED_REPORT))
 
