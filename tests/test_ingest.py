@@ -238,3 +238,11 @@ def test_long_members_leave_in_chunks(spark, monkeypatch):
     assert read_archive(whole) == [("dataset/a.json", [f"line {i}" for i in range(10)])]
     chunks = list(archive._member_chunks(lambda: io.BytesIO(whole)))
     assert [(first, len(lines)) for _, first, lines in chunks] == [(1, 3), (4, 3), (7, 3), (10, 1)]
+
+
+def test_quarantine_counts_per_file(spark, medium, tmp_path):
+    root = tmp_path / "lake"
+    P.quarantine_corrupt_lines(spark, medium, str(root))
+    got = {r.source_file: r.quarantined for r in spark.read.parquet(str(root / "quarantine" / "lines_per_file")).collect()}
+    _, want = duckdb_rows(medium, f"SELECT source_file, count(*) FROM landing_lines WHERE NOT {P._JSON_OBJECT} GROUP BY 1")
+    assert got == dict(want)
