@@ -28,17 +28,23 @@ def select_name_category(fact: DataFrame, name: str, category: str) -> DataFrame
 def prefix_total(df: DataFrame, group: list[str], value: str = "checkin_count", name: str = TREND) -> DataFrame:
     """Running total of ``value`` within ``group`` in ``(week, business_id)`` order.
 
-    Computed in three levels so that no task holds a whole group: weekly sums
-    are accumulated over the group's weeks; within a week, sums per first
-    character of ``business_id`` (ordered ranges of ids) are accumulated over
-    those characters; within one such range the rows are accumulated by
-    ``business_id``.  The small level tables are joined to each other first,
-    so the rows themselves cross the shuffle once.
+    Computed in three levels so that no task holds a whole group: rows are
+    shuffled once, by group, week and first character of ``business_id``
+    (ordered ranges of ids), and accumulated by ``business_id`` within each
+    range.  The range totals taken from the same partitions are accumulated
+    over the ranges of a week, and week totals over the group's weeks; those
+    small tables give each range its offset.
     """
     week_key = [*group, "week"]
     range_key = [*week_key, "_range"]
-    rows = df.withColumn("_range", F.substring("business_id", 1, 1))
-    per_range = rows.groupBy(*range_key).agg(F.sum(value).alias("_range_total"))
+    within = Window.partitionBy(*range_key).orderBy("business_id").rowsBetween(Window.unboundedPreceding, 0)
+    whole_range = Window.partitionBy(*range_key)
+    rows = (
+        df.withColumn("_range", F.substring("business_id", 1, 1))
+        .withColumn("_within", F.sum(value).over(within))
+        .withColumn("_range_total", F.sum(value).over(whole_range))
+    )
+    per_range = rows.groupBy(*range_key).agg(F.first("_range_total").alias("_range_total"))
     per_week = per_range.groupBy(*week_key).agg(F.sum("_range_total").alias("_week_total"))
     earlier_weeks = Window.partitionBy(*group).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
     earlier_ranges = Window.partitionBy(*week_key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -47,12 +53,10 @@ def prefix_total(df: DataFrame, group: list[str], value: str = "checkin_count",
         .join(per_week.withColumn("_before_week", F.coalesce(F.sum("_week_total").over(earlier_weeks), F.lit(0))), week_key)
         .select(*range_key, (F.col("_before_week") + F.col("_before_range")).alias("_offset"))
     )
-    within = Window.partitionBy(*range_key).orderBy("business_id").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.withColumn("_within", F.sum(value).over(within))
-        .join(offsets, range_key)
+        rows.join(offsets, range_key)
         .withColumn(name, (F.col("_offset") + F.col("_within")).cast("long"))
-        .drop("_range", "_offset", "_within")
+        .drop("_range", "_offset", "_within", "_range_total")
     )
 
 

@@ -21,7 +21,7 @@ from weekpulse.operators import events as E
 from weekpulse.operators import series as S
 from weekpulse.plans import sql_parts as Q
 from weekpulse.sources.tables import Tables
-from weekpulse.sources.zones import BRIDGE, CATALOG, FACT, Zones, work_root
+from weekpulse.sources.zones import BRIDGE, CATALOG, FACT, Zones, checkpoint_root, work_root
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,17 @@ def build_fact(tables: Tables, basis: str = CALENDAR) -> DataFrame:
     return D.enrich(build_series(tables, basis), tables.business).select(*FACT_COLUMNS)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    Used where one result feeds several branches of a plan: each branch
+    prunes different columns, which defeats shuffle reuse, so without the
+    cut every branch would scan and aggregate the raw events again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def restrict_to(tables, business: DataFrame) -> SimpleNamespace:
     """The tables cut down to the given business rows and their events.
 

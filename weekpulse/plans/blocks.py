@@ -18,7 +18,7 @@ from weekpulse.operators import events as E
 from weekpulse.operators import lookups as L
 from weekpulse.operators import series as S
 from weekpulse.plans import sql_parts as Q
-from weekpulse.plans.activity import FACT_COLUMNS, build_bridge, build_fact, build_series, run_weekly_activity
+from weekpulse.plans.activity import FACT_COLUMNS, build_bridge, build_fact, build_series, materialized, run_weekly_activity
 from weekpulse.plans.drilldown import CATEGORY
 from weekpulse.sources.tables import BUSINESS, CHECKIN, REVIEW, REVIEWER, TIP, Tables, read_table
 from weekpulse.sources.zones import Zones, checkpoint_root, work_root
@@ -260,7 +260,7 @@ LIST_CATEGORIES_SQL = f"WITH {Q.bridge_ctes()} SELECT DISTINCT category FROM bri
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative check-ins of every business name over its fact rows in (week, business_id) order."""
-    fact = build_fact(Tables(spark, folder)).where(F.col("name").isNotNull())
+    fact = materialized(build_fact(Tables(spark, folder))).where(F.col("name").isNotNull())
     totals = L.prefix_total(fact.select("name", "business_id", "week", "checkin_count"), ["name"])
     return totals.select("name", "business_id", "week", "checkin_count", L.TREND)
 

@@ -14,7 +14,7 @@ from weekpulse.operators import lookups as L
 from weekpulse.operators.events import checkin_events, review_events
 from weekpulse.plans import sql_parts as Q
 from weekpulse.functions.text import as_list
-from weekpulse.plans.activity import build_bridge, build_fact, restrict_to
+from weekpulse.plans.activity import build_bridge, build_fact, materialized, restrict_to
 from weekpulse.sources.tables import Tables
 
 NAME = "Copper Kettle Coffee"
@@ -38,7 +38,8 @@ NAMES_IN_CATEGORY_SQL = f"WITH {Q.bridge_ctes()} SELECT DISTINCT name FROM bridg
 
 
 def business_series(spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY) -> DataFrame:
-    return L.business_series(build_fact(_pair_tables(spark, folder, name, category)), name, category)
+    fact = materialized(build_fact(_pair_tables(spark, folder, name, category)))
+    return L.business_series(fact, name, category)
 
 
 def _series_sql(basis: str = "calendar") -> str:
@@ -55,7 +56,7 @@ BUSINESS_SERIES_SQL = _series_sql() + " SELECT * FROM series_rows"
 
 
 def chart_series(spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY) -> DataFrame:
-    fact = build_fact(_pair_tables(spark, folder, name, category))
+    fact = materialized(build_fact(_pair_tables(spark, folder, name, category)))
     return L.chart_series(L.business_series(fact, name, category))
 
 
@@ -70,7 +71,7 @@ FROM series_rows"""
 
 
 def chart_series_iso(spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY) -> DataFrame:
-    fact = build_fact(_pair_tables(spark, folder, name, category), ISO)
+    fact = materialized(build_fact(_pair_tables(spark, folder, name, category), ISO))
     return L.chart_series(L.business_series(fact, name, category), iso=True)
 
 
@@ -92,7 +93,7 @@ FACT_PREVIEW_SQL = f"WITH {Q.fact_ctes()} SELECT * FROM fact ORDER BY business_i
 
 
 def running_totals_all(spark: SparkSession, folder: str) -> DataFrame:
-    return L.running_totals_all(build_fact(Tables(spark, folder)))
+    return L.running_totals_all(materialized(build_fact(Tables(spark, folder))))
 
 
 RUNNING_TOTALS_ALL_SQL = f"""WITH {Q.bridge_ctes()},

@@ -10,7 +10,8 @@ from weekpulse.operators import rollups as R
 from weekpulse.operators import series as S
 from weekpulse.operators.events import checkin_events
 from weekpulse.plans import sql_parts as Q
-from weekpulse.plans.activity import build_bridge, build_fact, build_series, build_totals
+from weekpulse.operators import dimensions as D
+from weekpulse.plans.activity import build_bridge, build_fact, build_series, build_totals, materialized
 from weekpulse.sources.tables import Tables
 
 
@@ -91,7 +92,9 @@ FROM f LEFT JOIN r ON f.business_id = r.business_id"""
 
 def top_businesses_per_category(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return R.top_businesses_per_category(build_bridge(t), build_series(t))
+    # One row per active business; the bridge and the ranking both start from it.
+    totals = materialized(build_series(t).groupBy("business_id").agg(F.sum("checkin_count").alias("checkin_count")))
+    return R.top_businesses_per_category(D.category_bridge(totals, t.business), totals)
 
 
 TOP_BUSINESSES_PER_CATEGORY_SQL = f"""WITH {Q.bridge_ctes()},
