@@ -22,23 +22,36 @@ MAX_ROUNDS = 64
 
 
 def friend_edges(reviewer: DataFrame) -> DataFrame:
-    """Distinct ``(user_id, friend_id)`` pairs with ``known`` and ``mutual`` flags."""
+    """Distinct ``(user_id, friend_id)`` pairs with ``known`` and ``mutual`` flags.
+
+    The lists are exploded once.  Edges are grouped by their unordered pair,
+    which tells for each pair which directions were listed (a pair has at
+    most two rows, so no group is hot); the listed directions are emitted
+    again with ``mutual`` set when both were.  ``known`` comes from a join
+    with the member ids.
+    """
     edges = reviewer.select(
         "user_id", F.explode(F.array_distinct(friend_ids("friends"))).alias("friend_id")
     ).where(F.col("friend_id") != F.col("user_id"))
-    members = reviewer.select(F.col("user_id").alias("friend_id"), F.lit(True).alias("known"))
-    reverse = edges.select(
-        F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"), F.lit(True).alias("mutual")
+    pairs = edges.groupBy(
+        F.least("user_id", "friend_id").alias("a"), F.greatest("user_id", "friend_id").alias("b")
+    ).agg(
+        F.max((F.col("user_id") < F.col("friend_id")).cast("int")).alias("forward"),
+        F.max((F.col("user_id") > F.col("friend_id")).cast("int")).alias("backward"),
     )
-    return (
-        edges.join(members, "friend_id", "left")
-        .join(reverse, ["user_id", "friend_id"], "left")
-        .select(
-            "user_id",
-            "friend_id",
-            F.coalesce("known", F.lit(False)).alias("known"),
-            F.coalesce("mutual", F.lit(False)).alias("mutual"),
-        )
+    listed = F.filter(
+        F.array(
+            F.when(F.col("forward") == 1, F.struct(F.col("a").alias("user_id"), F.col("b").alias("friend_id"))),
+            F.when(F.col("backward") == 1, F.struct(F.col("b").alias("user_id"), F.col("a").alias("friend_id"))),
+        ),
+        lambda e: e.isNotNull(),
+    )
+    directed = pairs.select(
+        F.explode(listed).alias("e"), ((F.col("forward") + F.col("backward")) == 2).alias("mutual")
+    ).select("e.user_id", "e.friend_id", "mutual")
+    members = reviewer.select(F.col("user_id").alias("friend_id"), F.lit(True).alias("known"))
+    return directed.join(members, "friend_id", "left").select(
+        "user_id", "friend_id", F.coalesce("known", F.lit(False)).alias("known"), "mutual"
     )
 
 
