@@ -1,0 +1 @@
+"""Column expressions: list splitting, strict time parsing, week keys, chart dates."""

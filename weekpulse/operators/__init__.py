@@ -1,0 +1 @@
+"""DataFrame transforms that take column names and frames, never paths."""

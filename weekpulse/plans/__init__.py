@@ -1,0 +1 @@
+"""Queries and jobs over a folder of source tables, each with its reference SQL beside it."""
