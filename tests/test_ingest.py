@@ -246,3 +246,14 @@ def test_quarantine_counts_per_file(spark, medium, tmp_path):
     got = {r.source_file: r.quarantined for r in spark.read.parquet(str(root / "quarantine" / "lines_per_file")).collect()}
     _, want = duckdb_rows(medium, f"SELECT source_file, count(*) FROM landing_lines WHERE NOT {P._JSON_OBJECT} GROUP BY 1")
     assert got == dict(want)
+
+
+def test_clean_datasets_with_a_given_schema(spark, medium, tmp_path):
+    from weekpulse.sources.raw import REVIEW_SCHEMA
+
+    root = tmp_path / "lake"
+    got = {r.dataset: (r.rows, r.corrupt_rows) for r in P.clean_datasets(spark, medium, str(root), {"review": REVIEW_SCHEMA}).collect()}
+    scanned = P.json_scan(spark, medium)
+    assert got["review"] == (scanned.count(), scanned.where("_corrupt_record IS NOT NULL").count())
+    stored = spark.read.parquet(str(root / "cleaned" / "review"))
+    assert dict(stored.dtypes)["stars"] == "double"
