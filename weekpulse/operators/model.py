@@ -23,7 +23,7 @@ FEATURES = 1 << 16
 LOWEST, HIGHEST = 1.0, 5.0
 
 
-def stars_pipeline(features: int = FEATURES, reg: float = 0.1, iterations: int = 15) -> Pipeline:
+def stars_pipeline(features: int = FEATURES, reg: float = 0.1, iterations: int = 10) -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
