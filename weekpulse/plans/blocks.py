@@ -180,9 +180,15 @@ def weekly_outer_join(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(ratings, S.KEYS, "full").select(*S.KEYS, "checkin_count", "average_stars")
 
 
-_JOINED = f"""WITH {Q.series_ctes()}"""
+# The two weekly aggregates joined on (business_id, week), before any default or fill.
+_JOINED = f"""WITH {Q.series_ctes()},
+joined AS (
+    SELECT coalesce(c.business_id, r.business_id) AS business_id, coalesce(c.week, r.week) AS week,
+           c.checkin_count, r.average_stars
+    FROM counts c FULL OUTER JOIN ratings r ON c.business_id = r.business_id AND c.week = r.week
+)"""
 
-WEEKLY_OUTER_JOIN_SQL = f"{_JOINED} SELECT business_id, week, checkin_count_raw AS checkin_count, average_stars FROM (SELECT coalesce(c.business_id, r.business_id) AS business_id, coalesce(c.week, r.week) AS week, c.checkin_count AS checkin_count_raw, r.average_stars FROM counts c FULL OUTER JOIN ratings r ON c.business_id = r.business_id AND c.week = r.week)"
+WEEKLY_OUTER_JOIN_SQL = f"{_JOINED} SELECT business_id, week, checkin_count, average_stars FROM joined"
 
 
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +196,9 @@ def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_outer_join(spark, folder).fillna({"checkin_count": 0, "average_stars": 0.0})
 
 
-FILL_DEFAULTS_SQL = f"{_JOINED} SELECT business_id, week, CAST(checkin_count AS BIGINT) AS checkin_count, coalesce(average_stars, 0.0) AS average_stars FROM merged"
+FILL_DEFAULTS_SQL = f"""{_JOINED}
+SELECT business_id, week, coalesce(checkin_count, 0) AS checkin_count, coalesce(average_stars, 0.0) AS average_stars
+FROM joined"""
 
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,12 +208,10 @@ def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FORWARD_FILL_SQL = f"""{_JOINED}
-SELECT business_id, week, checkin_count_raw AS checkin_count,
+SELECT business_id, week, checkin_count,
        last_value(average_stars IGNORE NULLS) OVER (PARTITION BY business_id ORDER BY week
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS average_stars
-FROM (SELECT coalesce(c.business_id, r.business_id) AS business_id, coalesce(c.week, r.week) AS week,
-             c.checkin_count AS checkin_count_raw, r.average_stars
-      FROM counts c FULL OUTER JOIN ratings r ON c.business_id = r.business_id AND c.week = r.week)"""
+FROM joined"""
 
 
 def dimension_left_join(spark: SparkSession, folder: str) -> DataFrame:
