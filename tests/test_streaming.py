@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from weekpulse.operators.events import checkin_events, review_events
 from weekpulse.plans import activity as A
 from weekpulse.plans import ingest as I
 from weekpulse.plans import reviews as Rv
@@ -137,3 +138,27 @@ def test_late_reviews_drop_only_closed_weeks(spark, tmp_path):
     got = {r.iso_week: (r.reviews, r.average_stars) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got[202002] == (1, 4.0)
     assert got[202010] == (2, 2.5)
+
+
+def test_replayed_batches_rewrite_instead_of_repeating(spark, tmp_path):
+    # Made-up weekly counts and events.
+    table = Changelog(str(tmp_path / "counts"), ("business_id", "week"))
+    first = spark.createDataFrame([("b1", 201901, 2), ("b2", 201901, 1)], "business_id string, week int, checkin_count long")
+    table.write(first, 0)
+    update = spark.createDataFrame([("b1", 201901, 5)], "business_id string, week int, checkin_count long")
+    table.write(update, 1)
+    table.write(update, 1)
+    assert sorted(map(tuple, table.read(spark).collect())) == [("b1", 201901, 5), ("b2", 201901, 1)]
+
+    business = spark.createDataFrame([("b1", "Cafe", "PA", "Food")], "business_id string, name string, state string, categories string")
+    checkins = spark.createDataFrame([("b1", "2019-01-02 10:00:00, 2019-01-03 10:00:00")], "business_id string, date string")
+    reviews = spark.createDataFrame([("b1", 4.0, "2019-01-02 12:00:00")], "business_id string, stars double, date string")
+    store = FactStore(str(tmp_path / "store"))
+    store.merge_events(spark, checkin_events(checkins), review_events(reviews), business, 0)
+    more = spark.createDataFrame([("b1", 2.0, "2019-01-04 12:00:00")], "business_id string, stars double, date string")
+    empty = spark.createDataFrame([], "business_id string, date string")
+    store.merge_events(spark, checkin_events(empty), review_events(more), business, 1)
+    # A stop after batch 1 was written, and the batch is merged again.
+    store.merge_events(spark, checkin_events(empty), review_events(more), business, 1)
+    rows = store.read_fact(spark).collect()
+    assert [(r.business_id, r.week, r.checkin_count, r.average_stars) for r in rows] == [("b1", 201901, 2, 3.0)]
