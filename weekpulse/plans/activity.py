@@ -95,6 +95,8 @@ def run_weekly_activity(spark: SparkSession, tables, out_root: str, basis: str =
     written (no extra pass over the events).
     """
     zones = Zones(out_root)
+    # ISO-keyed tables live beside the calendar-keyed ones instead of replacing them.
+    suffix = "" if basis == CALENDAR else f"_{basis}"
     D.assert_unique(tables.business, "business_id")
 
     checkin_obs = Observation("rejected_checkins")
@@ -103,7 +105,7 @@ def run_weekly_activity(spark: SparkSession, tables, out_root: str, basis: str =
     reviews = E.review_events(tables.review, basis, observation=review_obs)
     fact = D.enrich(S.weekly_series(checkins, reviews), tables.business).select(*FACT_COLUMNS)
 
-    fact_path = zones.aggregated(FACT)
+    fact_path = zones.aggregated(FACT + suffix)
     # Sorting each file by name lets drill-down lookups skip row groups by their statistics.
     fact.sortWithinPartitions("name", "business_id", "week").write.mode("overwrite").parquet(fact_path)
     rejected_checkins = int(checkin_obs.get.get("rejected", 0) or 0)
@@ -114,13 +116,13 @@ def run_weekly_activity(spark: SparkSession, tables, out_root: str, basis: str =
         "SELECT * FROM VALUES ('checkin', CAST(:checkins AS BIGINT)), ('review', CAST(:reviews AS BIGINT)) AS t(source, rejected)",
         args={"checkins": rejected_checkins, "reviews": rejected_reviews},
     )
-    report.coalesce(1).write.mode("overwrite").parquet(zones.aggregated(REJECTED_REPORT))
+    report.coalesce(1).write.mode("overwrite").parquet(zones.aggregated(REJECTED_REPORT + suffix))
 
     # The category tables start from the stored fact, so the fact's plan runs once.
     stored = spark.read.parquet(fact_path)
-    bridge_path = zones.aggregated(BRIDGE)
+    bridge_path = zones.aggregated(BRIDGE + suffix)
     D.category_bridge(stored, tables.business).write.mode("overwrite").parquet(bridge_path)
-    catalog_path = zones.aggregated(CATALOG)
+    catalog_path = zones.aggregated(CATALOG + suffix)
     D.category_catalog(spark.read.parquet(bridge_path)).write.mode("overwrite").parquet(catalog_path)
     return ActivityOutputs(fact_path, catalog_path, bridge_path, rejected_checkins, rejected_reviews)
 
