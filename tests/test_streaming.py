@@ -162,3 +162,9 @@ def test_replayed_batches_rewrite_instead_of_repeating(spark, tmp_path):
     store.merge_events(spark, checkin_events(empty), review_events(more), business, 1)
     rows = store.read_fact(spark).collect()
     assert [(r.business_id, r.week, r.checkin_count, r.average_stars) for r in rows] == [("b1", 201901, 2, 3.0)]
+
+
+def test_tables_stored_as_folders_stream_too(spark, medium, tmp_path):
+    folder = tmp_path / "tables"
+    spark.read.parquet(f"{medium}/checkin.parquet").repartition(3).write.parquet(str(folder / "checkin.parquet"))
+    _same(J.streaming_checkin_events(spark, str(folder), str(tmp_path / "out")), A.checkin_events(spark, medium))

@@ -19,20 +19,24 @@ from weekpulse.functions.time import ISO, week_key
 from weekpulse.operators import events as E
 from weekpulse.operators import series as S
 from weekpulse.sources import raw as Rw
-from weekpulse.sources.tables import read_table
+from weekpulse.sources.tables import read_table, table_path
 from weekpulse.streaming.store import BATCH, Changelog, FactStore
-from weekpulse.sources.zones import work_root
+from weekpulse.sources.zones import is_directory, work_root
 
 log = logging.getLogger(__name__)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet`` or ``name/*.parquet``)."""
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream table ``name`` of ``folder``: the part files of a ``name.parquet`` directory, or that one file."""
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.format("parquet").schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(folder)
+    if is_directory(spark, path):
+        return reader.load(path)
+    # A single file: stream its folder, keeping only that file.
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(folder)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
