@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
+import pytest
 
 from weekpulse.plans import reviews as P
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -23,7 +26,9 @@ def test_duplicate_report_law(spark, medium):
     assert review.count() == distinct + sum(r.copies - 1 for r in report)
 
 
-def test_distinct_reviewer_estimate_within_bounds(spark, medium):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_distinct_reviewer_estimate_within_bounds(spark, data_root, folder_name):
+    medium = os.path.join(data_root, folder_name)
     got = {(r.business_id, r.week): (r.reviews, r.reviewers) for r in P.approx_distinct_reviewers(spark, medium).collect()}
     _, exact = duckdb_rows(medium, P.EXACT_DISTINCT_REVIEWERS_SQL)
     want = {(b, w): (n, d) for b, w, n, d in exact}
@@ -39,7 +44,9 @@ def test_distinct_reviewer_estimate_within_bounds(spark, medium):
     assert sum(e <= 0.10 for e in errors) >= 0.95 * len(errors)
 
 
-def test_rating_median_rank_within_tolerance(spark, medium):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_rating_median_rank_within_tolerance(spark, data_root, folder_name):
+    medium = os.path.join(data_root, folder_name)
     got = {r.category: (r.reviews, r.median_stars) for r in P.approx_rating_median(spark, medium).collect()}
     _, ranks = duckdb_rows(medium, P.RATING_RANKS_SQL)
     by_tag = {}
@@ -53,7 +60,9 @@ def test_rating_median_rank_within_tolerance(spark, medium):
         assert first - slack <= target + 0.5 and last + slack >= target, category
 
 
-def test_heavy_hitters_against_exact_counts(spark, medium):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_heavy_hitters_against_exact_counts(spark, data_root, folder_name):
+    medium = os.path.join(data_root, folder_name)
     got = {r.business_id: r.approx_checkins for r in P.approx_checkin_heavy_hitters(spark, medium).collect()}
     _, counts = duckdb_rows(medium, f"WITH {P.Q.event_ctes()} SELECT business_id, count(*) FROM checkins GROUP BY 1")
     exact = dict(counts)
