@@ -36,10 +36,9 @@ def enrich(fact: DataFrame, business: DataFrame) -> DataFrame:
     """Left-join name, state and the categories list; facts without a business keep nulls.
 
     ``business`` holds ``categories`` as packed text or as an already split
-    list.  Spark picks
-    the join strategy: a broadcast when adaptive execution measures the
-    dimension below the broadcast threshold, otherwise a sort-merge join that
-    reuses the fact's partitioning on ``business_id``.
+    list.  Spark picks the join strategy: a broadcast when adaptive execution
+    measures the dimension below the broadcast threshold, otherwise a
+    sort-merge join that reuses the fact's partitioning on ``business_id``.
     """
     dim = business.select("business_id", "name", "state", as_list(business, "categories").alias("categories"))
     return fact.join(dim, "business_id", "left")
