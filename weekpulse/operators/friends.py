@@ -2,11 +2,7 @@
 
 Members list their friends as comma-separated ids.  Edges are the distinct
 (member, listed friend) pairs without self-links; ``known`` marks a friend who
-is a member, ``mutual`` a friendship listed on both sides.  Connected circles
-use the large-star / small-star algorithm of Kiveris et al. (2014), which
-converges in O(log^2 n) rounds of joins and aggregations; each round's edge
-set is checkpointed so that lineage stays short and a lost executor costs at
-most one round.
+is a member, ``mutual`` a friendship listed on both sides.
 """
 
 from __future__ import annotations
@@ -15,10 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekpulse.functions.text import friend_ids
-from weekpulse.sources.zones import checkpoint_root
-
-# Upper bound on rounds; the algorithm needs O(log^2 n) of them.
-MAX_ROUNDS = 64
+from weekpulse.operators.components import connected_components
+from weekpulse.sources.zones import stored
 
 
 def friend_edges(reviewer: DataFrame) -> DataFrame:
@@ -70,68 +64,12 @@ def friend_degree(reviewer: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _normalise(pairs: DataFrame) -> DataFrame:
-    """Undirected edges stored once as ``(a, b)`` with ``a < b``."""
-    return (
-        pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _normalise(
-        both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("x"), F.col("m").alias("y"))
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    least = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    moved = oriented.join(least, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
-    centre = least.select(F.col("u").alias("x"), F.col("m").alias("y"))
-    return _normalise(moved.unionByName(centre))
-
-
-def _differs(old: DataFrame, new: DataFrame) -> bool:
-    """Whether two edge sets differ, in one join of both (edges are distinct in each)."""
-    both = old.withColumn("_old", F.lit(True)).join(new.withColumn("_new", F.lit(True)), ["a", "b"], "full_outer")
-    return both.where(F.col("_old").isNull() | F.col("_new").isNull()).limit(1).count() > 0
-
-
-def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """``vertex, component`` (the smallest vertex id of its component) for every vertex.
-
-    ``links`` holds undirected pairs in columns ``x`` and ``y``; links to
-    ids outside ``vertices`` must already be removed.
-    """
-    checkpoint_root(links.sparkSession)
-    edges = _normalise(links).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        step = _small_star(_large_star(edges)).checkpoint()
-        changed = _differs(edges, step)
-        edges = step
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
-    # Converged: every component is a star around its smallest vertex.
-    centre = edges.groupBy(F.col("b").alias("vertex")).agg(F.min("a").alias("component"))
-    return vertices.select("vertex").join(centre, "vertex", "left").select(
-        "vertex", F.coalesce("component", "vertex").alias("component")
-    )
-
-
 def friend_components(reviewer: DataFrame, edges: DataFrame) -> DataFrame:
     """Friend circles: ``user_id, component_id, component_size`` for every member."""
     links = edges.where("known").select(F.col("user_id").alias("x"), F.col("friend_id").alias("y"))
     vertices = reviewer.select(F.col("user_id").alias("vertex"))
-    components = connected_components(vertices, links).checkpoint()
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    components = stored(connected_components(vertices, links), "circles")
+    sizes = stored(components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "circle-sizes")
     return components.join(sizes, "component").select(
         F.col("vertex").alias("user_id"), F.col("component").alias("component_id"), "component_size"
     )

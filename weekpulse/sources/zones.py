@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RAW = "raw"
 CLEANED = "cleaned"
@@ -89,6 +89,18 @@ def work_root(spark: SparkSession, name: str = "lake") -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table in the shared checkpoint folder and read back.
+
+    This cuts the lineage.  Spark knows the size of a stored table, so it
+    broadcasts it only below the session's threshold, and it splits hot keys
+    of a join with it.
+    """
+    path = work_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
