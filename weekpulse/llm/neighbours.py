@@ -80,7 +80,8 @@ def exact_links(
     members = stored(placed.join(items.select("id", "copies"), "id"), "members")
     # A block meets every block of its group, itself included, in a cell of its own.
     cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))
-    spread = content.join(members, "id").withColumn("cell", F.explode(cells))
+    # Contents may be large, and members too many to broadcast: both sides are dealt out at every size.
+    spread = content.join(members.hint("merge"), "id").withColumn("cell", F.explode(cells))
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = rows["cell_a"].iloc[0], rows["cell_b"].iloc[0]
