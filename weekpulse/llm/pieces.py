@@ -4,7 +4,7 @@ A text becomes the sequence of pieces with the highest sum of log scores.
 Pieces lie in a double-array trie over bytes in which the white-space marker
 is stored as a plain space, so texts are matched as they are.  No piece holds
 a space after another character, so words are encoded on their own: each
-distinct word of a slice once, all of them in step.
+distinct word once, all new ones of a slice in step.
 
 Characters without a piece become byte pieces.  The marker character itself
 counts as such, which makes decoding exact for every text.
@@ -32,6 +32,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 # Added to the lowest score for a character that only byte pieces can spell.
 UNKNOWN_PENALTY = -10.0
 SLICE_BYTES = 4 << 20
+# A task remembers the encoding of about so many distinct words (40 bytes each).
+MOST_WORDS = 1_000_000
 
 
 def double_array(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,6 +94,7 @@ class PieceModel:
         self.spelling = np.frombuffer(b"".join(vocabulary), np.uint8)
         self.spelled = np.concatenate([[0], np.cumsum([len(v) for v in vocabulary])]).astype(np.int64)
         self.hasher = Hasher(0x9E3779B97F4A7C15)
+        self._forget()
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -212,12 +215,30 @@ class PieceModel:
         begins[offsets[:-1][filled]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(text))
-        _, sample, word = np.unique(self.hasher.ranges(text.astype(np.uint64), starts, ends), return_index=True, return_inverse=True)
-        distinct, bounds = gather(text, starts[sample], ends[sample] - starts[sample])
-        ids, first = self.encode_words(distinct, bounds)
-        ids, at = gather(ids, first[word], np.diff(first)[word])
+        codes, sample, word = np.unique(self.hasher.ranges(text.astype(np.uint64), starts, ends), return_index=True, return_inverse=True)
+        place = self._known_words(codes, text, starts[sample], ends[sample] - starts[sample])[word]
+        ids, at = gather(self.known_ids, self.known_first[place], self.known_size[place])
         return ids, at[np.searchsorted(starts, offsets)]
 
+    def _known_words(self, codes: np.ndarray, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The places of the words among those encoded so far; new ones are encoded and remembered for the next slices."""
+        if len(self.known) > MOST_WORDS:
+            self._forget()
+        place = np.searchsorted(self.known, codes)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[place] != codes) if len(self.known) else np.arange(len(codes))
+        if len(new):
+            ids, first = self.encode_words(*gather(text, starts[new], sizes[new]))
+            self.known_first = np.insert(self.known_first, place[new], first[:-1] + len(self.known_ids))
+            self.known_size = np.insert(self.known_size, place[new], np.diff(first))
+            self.known_ids = np.concatenate([self.known_ids, ids])
+            self.known = np.insert(self.known, place[new], codes[new])
+            place = np.searchsorted(self.known, codes)
+        return place
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)
+        self.known_ids, self.known_first, self.known_size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The texts spelled by runs of ids; bytes that are not UTF-8 are replaced."""
         text, at = gather(self.spelling, self.spelled[ids], self.spelled[ids + 1] - self.spelled[ids])
