@@ -31,9 +31,9 @@ MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Added to the lowest score for a character that only byte pieces can spell.
 UNKNOWN_PENALTY = -10.0
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # A task remembers the encoding of about so many distinct words (40 bytes each).
-MOST_WORDS = 1_000_000
+MOST_WORDS = 400_000
 
 
 def double_array(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
