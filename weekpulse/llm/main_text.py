@@ -162,9 +162,13 @@ def _hash(text: str) -> int:
 
 
 def subtree_hashes(page: str) -> tuple[int, list[int]]:
-    """The hash of the page's longest piece of text, which stands for its article, and those of its subtrees."""
+    """The hash of the page's text outside all asides, which stands for its article, and those of its subtrees."""
     segments, elements = parse(page)
-    return _hash(max(segments, key=len, default="")), list({_hash(page[e.start : e.end]) for e in elements if e.counted})
+    subtrees = {_hash(page[e.start : e.end]) for e in elements if e.counted}
+    for e in elements:
+        if e.aside:
+            segments[e.first : e.last] = [""] * (e.last - e.first)
+    return _hash(" ".join("".join(segments).split())), list(subtrees)
 
 
 def extract(page: str, template: frozenset[int]) -> str:
@@ -184,7 +188,7 @@ def host_of(url: Column) -> Column:
 def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``host, template``: the hashes of the subtrees that recur across the articles of each host.
 
-    A page counts by its longest piece of text, so copies of an article on
+    A page counts by its text outside all asides, so copies of an article on
     one host count once.  A host's list is short: a subtree in a tenth of the
     articles leaves room for ten times as many as a page has.
     """
