@@ -149,8 +149,12 @@ def _made_up_tar(members: dict[str, bytes]) -> bytes:
 def test_archive_line_rules_and_cut_archives(spark):
     whole = _made_up_tar({"dataset/a.json": b"x\n\ny\n", "dataset/b.json": b"last", "dataset/empty.json": b""})
     assert read_archive(whole) == [("dataset/a.json", ["x", "", "y"]), ("dataset/b.json", ["last"]), ("dataset/empty.json", [])]
-    # Cuts inside a header, inside member data, at the end of the last member, inside the end marker.
-    for cut in (700, 1100, 3072, 3500):
+    # Cuts after every member's data: in its padding, after the last member, inside the end marker.
+    assert read_archive(whole[:1100]) == [("dataset/a.json", ["x", "", "y"])]
+    for cut in (3072, 3500):
+        assert read_archive(whole[:cut]) == read_archive(whole)
+    # Cuts inside a header and inside member data.
+    for cut in (700, 1027):
         with pytest.raises((tarfile.TarError, EOFError)):
             read_archive(whole[:cut])
     from weekpulse.sources.archive import archive_lines, expand_archives, unreadable_archives

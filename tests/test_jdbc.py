@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from weekpulse.plans import activity as A
 from weekpulse.plans import drilldown as Dd
 from weekpulse.sources import jdbc
@@ -28,8 +30,7 @@ def test_drill_down_binds_parameters(spark, medium, tmp_path):
 
 def test_json_arrays_round_trip(spark):
     df = spark.createDataFrame([("b1", ["Food", "", "Bars"]), ("b2", None)], "business_id string, categories array<string>")
-    from pyspark.sql import functions as F
-
-    encoded = df.select("business_id", F.to_json("categories").alias("categories"))
+    encoded = jdbc.encode_arrays(df)
+    assert dict(encoded.dtypes)["categories"] == "string"
     decoded = encoded.select("business_id", F.from_json("categories", "array<string>").alias("categories"))
     assert sorted(map(tuple, decoded.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)

@@ -37,7 +37,9 @@ def test_windows_are_partitioned(spark, medium):
     for df in (A.build_fact(Tables(spark, medium)), Dd.running_totals_all(spark, medium), Dd.business_series(spark, medium)):
         optimized = _optimized(df)
         for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", optimized):
-            assert not spec.strip().startswith("specifiedwindowframe"), spec
+            # Without a partition column, the first item is an ordering or the frame.
+            first = spec.split(",")[0]
+            assert not re.search(r"specifiedwindowframe| (ASC|DESC) ", first), spec
 
 
 def test_name_filter_reaches_the_stored_fact_scan(spark, medium, tmp_path):

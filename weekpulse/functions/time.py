@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Event times are text in the form yyyy-MM-dd HH:mm:ss.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
+# Event times are text in the form yyyy-MM-dd HH:mm:ss, from year 1 on.  \z also rejects a final newline.
+TIME_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 CALENDAR = "calendar"
 ISO = "iso"

@@ -17,18 +17,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Size of the hashed feature space: 2^16 buckets.  Larger spaces gave no
-# better held-out error and make each iteration's gradient aggregate larger.
-FEATURES = 1 << 16
+# Size of the hashed feature space.
+FEATURES = 1 << 18
+# The fit ends when an iteration improves the loss by less than this share, or at the latest after so many iterations.
+TOLERANCE = 1e-4
+ITERATIONS = 200
 LOWEST, HIGHEST = 1.0, 5.0
 
 
-def stars_pipeline(features: int = FEATURES, reg: float = 0.1, iterations: int = 10) -> Pipeline:
+def stars_pipeline(features: int = FEATURES, reg: float = 0.1, iterations: int = ITERATIONS) -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     classes = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=reg, maxIter=iterations, family="multinomial"
+        featuresCol="features", labelCol="label", regParam=reg, maxIter=iterations, tol=TOLERANCE, family="multinomial"
     )
     return Pipeline(stages=[tokens, tf, idf, classes])
 

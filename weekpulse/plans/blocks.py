@@ -266,8 +266,8 @@ LIST_CATEGORIES_SQL = f"WITH {Q.bridge_ctes()} SELECT DISTINCT category FROM bri
 
 def running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative check-ins of every business name over its fact rows in (week, business_id) order."""
-    fact = materialized(build_fact(Tables(spark, folder))).where(F.col("name").isNotNull())
-    totals = L.prefix_total(fact.select("name", "business_id", "week", "checkin_count"), ["name"])
+    fact = build_fact(Tables(spark, folder)).where(F.col("name").isNotNull())
+    totals = L.prefix_total(materialized(fact.select("name", "business_id", "week", "checkin_count")), ["name"])
     return totals.select("name", "business_id", "week", "checkin_count", L.TREND)
 
 

@@ -93,7 +93,9 @@ FACT_PREVIEW_SQL = f"WITH {Q.fact_ctes()} SELECT * FROM fact ORDER BY business_i
 
 
 def running_totals_all(spark: SparkSession, folder: str) -> DataFrame:
-    return L.running_totals_all(materialized(build_fact(Tables(spark, folder))))
+    # Only these columns are stored, so no rating is worked out.
+    fact = build_fact(Tables(spark, folder)).select("business_id", "week", "checkin_count", "name", "categories")
+    return L.running_totals_all(materialized(fact))
 
 
 RUNNING_TOTALS_ALL_SQL = f"""WITH {Q.bridge_ctes()},

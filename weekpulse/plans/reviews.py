@@ -11,6 +11,7 @@ from weekpulse.operators import reviews as Rv
 from weekpulse.operators.events import checkin_events, review_events
 from weekpulse.plans import sql_parts as Q
 from weekpulse.sources.tables import Tables
+from weekpulse.sources.zones import stored
 
 
 def review_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +57,9 @@ def _is_held_out(review_id: str = "review_id"):
 
 def review_stars_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on reviews outside the held-out id range; predict the held-out ones."""
-    reviews = Rv.review_dedup(Tables(spark, folder).review).where(F.col("stars").isNotNull())
+    once = Rv.review_dedup(Tables(spark, folder).review).where(F.col("stars").isNotNull())
+    # Fitting and scoring both read the deduplicated reviews.
+    reviews = stored(once.select("review_id", "text", "stars"), "reviews")
     train = reviews.where(~_is_held_out())
     test = reviews.where(_is_held_out())
     model = M.fit_stars_model(train)

@@ -31,6 +31,11 @@ def _array_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, ArrayType)]
 
 
+def encode_arrays(df: DataFrame) -> DataFrame:
+    """List columns as JSON text, for databases without arrays."""
+    return df.select(*[F.to_json(c).alias(c) if c in _array_columns(df) else F.col(c) for c in df.columns])
+
+
 def write_options(properties: dict[str, str], num_partitions: int | None, batch_size: int | None) -> dict[str, str]:
     options = dict(properties)
     if num_partitions:
@@ -51,7 +56,7 @@ def write_table(
 ) -> None:
     """Replace ``table`` with the rows of ``df``."""
     if arrays == JSON:
-        df = df.select(*[F.to_json(c).alias(c) if c in _array_columns(df) else F.col(c) for c in df.columns])
+        df = encode_arrays(df)
     df.write.jdbc(url, table, mode="overwrite", properties=write_options(properties, num_partitions, batch_size))
 
 

@@ -125,7 +125,9 @@ def late_review_ratings(reviews: DataFrame, delay: str = "30 days") -> DataFrame
 
 def stream_late_reviews(reviews: DataFrame, out: str, checkpoint: str, delay: str = "30 days") -> None:
     ratings = late_review_ratings(reviews, delay)
-    run_available(ratings.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    table = Changelog(out, ("business_id", "iso_week"))
+    # Changed weeks are written at once, so weeks still open at the end are there as well.
+    run_available(ratings.writeStream.outputMode("update").foreachBatch(lambda df, n: table.write(df, n)), checkpoint)
 
 
 def stream_weekly_activity(checkins: DataFrame, reviews: DataFrame, business: DataFrame, root: str, checkpoint: str) -> None:
@@ -184,13 +186,13 @@ def streaming_json_ingest(spark: SparkSession, folder: str, out_root: str | None
     out, cp = _paths(spark, out_root, "review_lines")
     quarantine, _ = _paths(spark, out_root, "review_lines_quarantine")
     stream_json_ingest(table_stream(spark, folder, "landing_lines"), out, quarantine, cp)
-    return spark.read.parquet(out).drop(BATCH)
+    return Changelog(out, ()).history(spark).drop(BATCH)
 
 
 def streaming_late_reviews(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     out, cp = _paths(spark, out_root, "late_review_ratings")
     stream_late_reviews(table_stream(spark, folder, "review"), out, cp)
-    return spark.read.parquet(out)
+    return Changelog(out, ("business_id", "iso_week")).read(spark)
 
 
 def streaming_weekly_activity(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:

@@ -31,7 +31,13 @@ class Changelog:
     path: str
     keys: tuple[str, ...]
 
+    @property
+    def schema_path(self) -> str:
+        return f"{self.path.rstrip('/')}_schema"
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        # A batch without rows leaves no file to read the schema from, so an empty table keeps it.
+        rows.limit(0).write.mode("ignore").parquet(self.schema_path)
         (
             rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite")
@@ -41,10 +47,11 @@ class Changelog:
         )
 
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+        return path_exists(spark, self.schema_path)
 
     def history(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        schema = spark.read.parquet(self.schema_path).schema
+        return spark.read.schema(schema.add(BATCH, "long")).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current rows: for each key, the rows written by its latest batch."""
