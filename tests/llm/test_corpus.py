@@ -169,8 +169,8 @@ def test_machine_learns_pairs():
 
 def test_base_scores_equal_brute_force(docs, rows, model):
     training = docs.where("doc_id % 3 <> 0")
-    attention = language_model.AttentionModel([], len(model.spelled) - 1)
-    got = {r.doc_id: r for r in language_model.score_texts(docs, training, attention, model).collect()}
+    attention = language_model.AttentionModel([], model.size)
+    got = {r.doc_id: r for r in language_model.score_texts(docs, training, pieces.encode_pieces(docs, model), attention).collect()}
     words = {k: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t)) + [None] for k, t in rows.items()}
     counts = Counter(w for k, ws in words.items() if k % 3 for w in ws)
     total = sum(counts.values())
@@ -180,6 +180,24 @@ def test_base_scores_equal_brute_force(docs, rows, model):
         assert got[k].n_known == sum(counts[w] > 0 for w in ws) and got[k].score < 0
 
 
+def test_steps_are_counted_in_all_texts(docs, empty, model):
+    encoded = pieces.encode_pieces(docs, model)
+    attention = language_model.fit_attention_model(encoded, model.size, most=20)
+    want = Counter()
+    for r in encoded.collect():
+        classes = [language_model.PAD, *(attention.class_of[i] for i in r.piece_ids)]
+        want.update(int(c) * (model.size + 1) + i for c, i in zip(classes, [*r.piece_ids, model.size]))
+    got = language_model.step_counts(encoded, attention)
+    assert {int(s): int(got[s]) for s in np.flatnonzero(got)} == want
+    # After every class, the shares of the subwords within a class add up to 1.
+    for shares in np.exp(attention.inside.astype(float))[[0, 5, language_model.PAD]]:
+        sums = np.bincount(attention.class_of, shares)
+        assert np.allclose(sums[np.unique(attention.class_of)], 1, atol=1e-4)
+    nothing = language_model.fit_attention_model(pieces.encode_pieces(empty, model), model.size)
+    for fitted in (attention, nothing):
+        assert all(-math.inf < r.score < 0 for r in language_model.attention_scores(encoded, fitted).collect())
+
+
 def test_attention_is_causal_and_learns():
     rng = np.random.default_rng(1)
     texts = [np.tile(rng.integers(0, 5, 3), 40) for _ in range(80)]

@@ -93,6 +93,7 @@ class PieceModel:
         self.byte_ids = np.array(byte_ids, np.int32)
         self.spelling = np.frombuffer(b"".join(vocabulary), np.uint8)
         self.spelled = np.concatenate([[0], np.cumsum([len(v) for v in vocabulary])]).astype(np.int64)
+        self.size = len(vocabulary)
         self.hasher = Hasher(0x9E3779B97F4A7C15)
         self._forget()
 
