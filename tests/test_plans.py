@@ -87,3 +87,8 @@ def test_recommended_conf_scales_partitions():
     assert large["spark.sql.shuffle.partitions"] == "24000"
     assert large["spark.checkpoint.dir"] == "hdfs:///shared/checkpoints"
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_category_bridge_needs_no_weekly_totals(spark, medium):
+    plan = _optimized(A.build_bridge(Tables(spark, medium)))
+    assert "week#" not in plan and "Window" not in plan and "avg(" not in plan

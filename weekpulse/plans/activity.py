@@ -71,9 +71,10 @@ def restrict_to(tables, business: DataFrame) -> SimpleNamespace:
     )
 
 
-def build_bridge(tables: Tables, basis: str = CALENDAR) -> DataFrame:
-    """The category bridge as a lazy plan; active ids come from the series alone."""
-    return D.category_bridge(build_series(tables, basis), tables.business)
+def build_bridge(tables: Tables) -> DataFrame:
+    """The category bridge as a lazy plan; active ids come straight from the events, without weekly totals."""
+    checkins, reviews = E.checkin_events(tables.checkin), E.review_events(tables.review)
+    return D.category_bridge(checkins.select("business_id").unionByName(reviews.select("business_id")), tables.business)
 
 
 @dataclass(frozen=True)
@@ -120,13 +121,24 @@ def run_weekly_activity(spark: SparkSession, tables, out_root: str, basis: str =
 
     # The category tables start from the stored fact, so the fact's plan runs once.
     stored = spark.read.parquet(fact_path)
-    bridge_path = zones.aggregated(BRIDGE + suffix)
-    D.category_bridge(stored, tables.business).write.mode("overwrite").parquet(bridge_path)
-    catalog_path = zones.aggregated(CATALOG + suffix)
-    D.category_catalog(spark.read.parquet(bridge_path)).write.mode("overwrite").parquet(catalog_path)
+    bridge_path, catalog_path = _store_categories(D.category_bridge(stored, tables.business), zones, suffix)
     return ActivityOutputs(fact_path, catalog_path, bridge_path, rejected_checkins, rejected_reviews)
 
 
+def _store_categories(bridge: DataFrame, zones: Zones, suffix: str = "") -> tuple[str, str]:
+    """Write the bridge and the catalog of its categories; returns their paths."""
+    bridge_path, catalog_path = zones.aggregated(BRIDGE + suffix), zones.aggregated(CATALOG + suffix)
+    bridge.write.mode("overwrite").parquet(bridge_path)
+    D.category_catalog(bridge.sparkSession.read.parquet(bridge_path)).write.mode("overwrite").parquet(catalog_path)
+    return bridge_path, catalog_path
+
+
+def run_categories(spark: SparkSession, tables, out_root: str) -> tuple[str, str]:
+    """Store the bridge and the catalog alone, for users who do not need the fact; returns their paths."""
+    D.assert_unique(tables.business, "business_id")
+    return _store_categories(build_bridge(tables), Zones(out_root))
+
+
 def _run(spark: SparkSession, folder: str, out_root: str | None, basis: str) -> ActivityOutputs:
     return run_weekly_activity(spark, Tables(spark, folder), out_root or work_root(spark), basis)
 
@@ -187,16 +199,16 @@ WEEKLY_ACTIVITY_ISO_SQL = f"WITH {Q.fact_ctes('iso')} SELECT * FROM fact"
 
 
 def category_catalog(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """Distinct category tags of active businesses, as stored by the job."""
-    return spark.read.parquet(_run(spark, folder, out_root, CALENDAR).catalog)
+    """Distinct category tags of active businesses, stored and read back."""
+    return spark.read.parquet(run_categories(spark, Tables(spark, folder), out_root or work_root(spark))[1])
 
 
 CATEGORY_CATALOG_SQL = f"WITH {Q.bridge_ctes()} SELECT DISTINCT category FROM bridge"
 
 
 def category_bridge(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """Active businesses with each of their category tags, as stored by the job."""
-    return spark.read.parquet(_run(spark, folder, out_root, CALENDAR).bridge)
+    """Active businesses with each of their category tags, stored and read back."""
+    return spark.read.parquet(run_categories(spark, Tables(spark, folder), out_root or work_root(spark))[0])
 
 
 CATEGORY_BRIDGE_SQL = f"WITH {Q.bridge_ctes()} SELECT business_id, name, category FROM bridge"

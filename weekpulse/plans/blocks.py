@@ -18,7 +18,7 @@ from weekpulse.operators import events as E
 from weekpulse.operators import lookups as L
 from weekpulse.operators import series as S
 from weekpulse.plans import sql_parts as Q
-from weekpulse.plans.activity import FACT_COLUMNS, build_bridge, build_fact, build_series, materialized, run_weekly_activity
+from weekpulse.plans.activity import FACT_COLUMNS, build_bridge, build_fact, build_series, materialized, run_categories, run_weekly_activity
 from weekpulse.plans.drilldown import CATEGORY
 from weekpulse.sources.tables import BUSINESS, CHECKIN, REVIEW, REVIEWER, TIP, Tables, read_table
 from weekpulse.sources.zones import Zones, checkpoint_root, work_root
@@ -257,8 +257,8 @@ FILTER_HAS_TAG_SQL = f"WITH {Q.fact_ctes()} SELECT * FROM fact WHERE list_contai
 
 def list_categories(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """The stored category catalog, as the drill-down lists it."""
-    outputs = run_weekly_activity(spark, Tables(spark, folder), out_root or work_root(spark))
-    return spark.read.parquet(outputs.catalog).select("category").distinct()
+    _, catalog = run_categories(spark, Tables(spark, folder), out_root or work_root(spark))
+    return spark.read.parquet(catalog).select("category").distinct()
 
 
 LIST_CATEGORIES_SQL = f"WITH {Q.bridge_ctes()} SELECT DISTINCT category FROM bridge"
