@@ -32,6 +32,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 # Added to the lowest score for a character that only byte pieces can spell.
 UNKNOWN_PENALTY = -10.0
 SLICE_BYTES = 2 << 20
+SLICE_IDS = 1 << 20
 # A task remembers the encoding of about so many distinct words (40 bytes each).
 MOST_WORDS = 400_000
 
@@ -274,6 +275,16 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> Dat
     return with_arrow_columns(docs, text, "piece_ids array<int>", compute)
 
 
+def id_slices(column: pa.ListArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``(first row, end row, subword ids, row offsets)`` of consecutive rows, with about ``SLICE_IDS`` ids or one longer row."""
+    offsets, values = column.offsets.to_numpy().astype(np.int64), column.values.to_numpy(zero_copy_only=False)
+    row = 0
+    while row < len(column):
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_IDS, "right")) - 1)
+        yield row, end, values[offsets[row] : offsets[end]].astype(np.int64), offsets[row : end + 1] - offsets[row]
+        row = end
+
+
 def decode_pieces(docs: DataFrame, model: PieceModel, ids: str = "piece_ids") -> DataFrame:
     """``docs`` with ``decoded``, the text that the ids of each row spell; null ids read as none."""
     kept = [c for c in docs.columns if c != "decoded"]
@@ -283,10 +294,9 @@ def decode_pieces(docs: DataFrame, model: PieceModel, ids: str = "piece_ids") ->
         for batch in batches:
             column = batch.column(kept.index(ids))
             column = column.fill_null([]) if column.null_count else column
-            offsets = column.offsets.to_numpy().astype(np.int64)
-            values = column.values.to_numpy(zero_copy_only=False)[offsets[0] : offsets[-1]]
-            texts = model.decode(values, offsets - offsets[0])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
+            for row, end, values, offsets in id_slices(column):
+                texts = pa.array(model.decode(values, offsets), pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, end - row).columns, texts], names=schema.names)
 
     return docs.select(*kept).mapInArrow(run, schema)
 
