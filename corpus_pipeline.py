@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekpulse.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from weekpulse.llm.language_id import LEAST_SCORE, UNDETERMINED, fit_language_model, identify_languages
 from weekpulse.llm.mixing import corpus_levels, corpus_weight, mix
 from weekpulse.llm.pieces import PieceModel, encode_pieces, model_path
 from weekpulse.llm.shingle_join import near_duplicates
@@ -26,10 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents without a recognisable language; a missing language is filled in."""
+    """Reject documents without a recognisable language; the others get the language of their text, whatever their label said."""
     found = identify_languages(docs, fit_language_model(docs))
-    known = found.where(F.col("lang_pred") != UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
+    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from weekpulse.llm import captures, embeddings, fingerprints, language_id, language_model, main_text, mixing, pieces, shingle_join, toxicity
 
 ODD = ["", None, " ", "!!!", "one", "ein Wort", "▁ mark ▁", "日本語 テキスト 😀", "tab\tline\nend\r\n", "a" * 3000, "the same words here again " * 400]
@@ -142,6 +143,19 @@ def test_languages_on_held_out_texts(spark, docs):
     assert {r.lang_pred for r in language_id.identify_languages(docs, nobody).collect()} == {"und"}
 
 
+def test_language_stage_goes_by_the_text(spark):
+    """Wrong labels are corrected, unreadable texts are dropped, clean ones stay; all texts are invented."""
+    rng = random.Random(5)
+    make = lambda parts: " ".join("".join(rng.choice(parts) for _ in range(3)) for _ in range(30))
+    rows = [(i, make(("ka", "to", "mi")), "one") if i % 2 else (i, make(("sch", "ung", "ei")), "two") for i in range(400)]
+    rows[0], rows[1] = (0, rows[0][1], "one"), (1, rows[1][1], None)
+    junk = [(400 + i, "".join(rng.choice("qwxzjkv0123456789#$%&") for _ in range(300)), None) for i in range(10)]
+    junk += [(410 + i, "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(200)), None) for i in range(10)]
+    df = spark.createDataFrame(rows + junk, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.drop_unknown_languages(spark, df, "").collect()}
+    assert got == {i: "one" if i % 2 else "two" for i in range(400)}
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     rng = random.Random(4)
     texts = _texts(600)
