@@ -253,6 +253,17 @@ def test_main_text(spark):
     assert (got[90], got[91], got[92], got[93]) == ("", "", "Read our other stories unclosed text next", "plain < text")
 
 
+def test_tags_end_behind_their_quoted_values():
+    text = lambda page: main_text.extract(page, frozenset())
+    for size in (10, 4000, 5000, 100_000):
+        assert text(f"<p>one</p><div data-x=\"{'<b>x</b>' * size}\" data-y='{'>' * size}'>two</div>three") == "one two three"
+    assert text('<p title="never closed>one</p><p>two') == "one two"
+    assert text('<a href="x>one</a> and "two" words') == 'one and "two" words'
+    assert text("1 <b 2 <c") == "1 <b 2 <c"
+    # Each tag leads to the same open quote; reading on from every one of them would take minutes.
+    assert text('<i">"' * 50_000 + '"').count('"') == 50_001
+
+
 def test_budgets_and_mix(spark, docs, empty):
     tokens = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     # x cannot spend its 250 and leaves the rest to its sibling y, not to b.

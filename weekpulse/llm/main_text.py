@@ -39,9 +39,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEAST_ARTICLES = 3
 LEAST_SHARE = 0.1
 
+# A comment, a declaration, or the beginning of a tag, with its attributes if they are few and short.
 TAG = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]{0,4096}\"|'[^']{0,4096}')*+|[^>]*)>)", re.S
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][\w:-]*+)(?:((?:[^>"']{1,256}+|"[^"]{0,256}"|'[^']{0,256}'){0,20}+)>)?)""", re.S
 )
+UNQUOTED = re.compile(r"""[^>"']*+""")
 NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 WORDS = re.compile(r"[A-Za-z][a-z]*")
 
@@ -94,6 +96,27 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _tag_end(page: str, at: int, failed: set[int]) -> int:
+    """The place of the ``>`` that ends the tag whose attributes begin at ``at``, or -1.
+
+    A ``>`` in a quoted value of any length does not count.  If a quote never
+    closes, the first ``>`` ends the tag.  ``failed`` remembers the quotes
+    that led there, so that no stretch of the page is read again for each tag.
+    """
+    i, opened = UNQUOTED.match(page, at).end(), []
+    while i < len(page) and page[i] != ">":
+        closing = -1 if i in failed else page.find(page[i], i + 1)
+        opened.append(i)
+        if closing < 0:
+            break
+        i = UNQUOTED.match(page, closing + 1).end()
+    else:
+        if i < len(page):
+            return i
+    failed.update(opened)
+    return page.find(">", at)
+
+
 def parse(page: str) -> tuple[list[str], list[Element]]:
     """Text segments in page order (a space where a block begins or ends) and all elements that could be template."""
     segments: list[str] = []
@@ -112,16 +135,23 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
         elif not holds and len(segments) > first and (aside or tag not in INLINE and not (inside and tag in PROSE)):
             elements.append(Element(first, len(segments), start, end, aside, tag not in ("html", "body", "head")))
 
-    at, n = 0, len(page)
+    at, n, last, failed = 0, len(page), page.rfind(">"), set()
+    look = at
     while at < n:
-        found = TAG.search(page, at)
+        found = TAG.search(page, look)
         if not found:
             segments.append(page[at:])
             break
+        tag, attributes, look = found[2], found[3], found.end()
+        if tag and attributes is None:
+            # Behind the last ">" there are no tags.
+            if look > last:
+                continue
+            end = _tag_end(page, look, failed)
+            attributes, look = page[look:end], end + 1
         if found.start() > at:
             segments.append(page[at : found.start()])
-        at = found.end()
-        tag = found[2]
+        at = look
         if not tag:
             continue
         tag = tag.lower()
@@ -139,8 +169,9 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
         if tag in VOID:
             continue
         if tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at) if not found[3].endswith("/") else found
-            at = end.end() if end else n
+            if not attributes.endswith("/"):
+                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+                at = look = end.end() if end else n
             continue
         ended = {"p"} if tag in CLOSES_PARAGRAPH else CLOSES_ITSELF.get(tag, ())
         for depth in range(len(stack) - 1, 0, -1) if ended else ():
@@ -151,7 +182,7 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
             if stack[depth][0] not in INLINE and stack[depth][0] not in ended:
                 break
         inside = stack[-1][5] or stack[-1][0] in ("article", "main")
-        stack.append([tag, len(segments), found.start(), _is_aside(tag, found[3], inside), False, inside])
+        stack.append([tag, len(segments), found.start(), _is_aside(tag, attributes, inside), False, inside])
     while len(stack) > 1:
         close(n)
     return segments, elements
