@@ -253,6 +253,15 @@ def test_main_text(spark):
     assert (got[90], got[91], got[92], got[93]) == ("", "", "Read our other stories unclosed text next", "plain < text")
 
 
+def test_boxes_of_a_large_site_are_template(spark):
+    """An unmarked box on 3 pages is removed, whether the site has 20 pages or 200."""
+    box = "<div><span>Read our other stories</span></div>"
+    page = lambda host, i: (f"http://{host}.example/{i}", f"<div>Story {host} {i}</div>{box if i < 3 else ''}")
+    df = spark.createDataFrame([page("small", i) for i in range(20)] + [page("large", i) for i in range(200)], "url string, html string")
+    got = {r.url: r.text for r in main_text.extract_main_text(df).collect()}
+    assert got == {f"http://{host}.example/{i}": f"Story {host} {i}" for host, n in (("small", 20), ("large", 200)) for i in range(n)}
+
+
 def test_tags_end_behind_their_quoted_values():
     text = lambda page: main_text.extract(page, frozenset())
     for size in (10, 4000, 5000, 100_000):

@@ -3,7 +3,7 @@
 Menus, footers and boxes repeat from page to page of a site, articles do
 not.  So each page is cut into its element subtrees, every subtree is hashed,
 and Spark counts for each host in how many different articles it occurs.
-Subtrees found in many of them belong to the template and are deleted.
+Subtrees found in several of them belong to the template and are deleted.
 
 Sites with a few pages show no repetition; there, and for boxes that differ
 on every page, the role that HTML gives an element decides: navigation,
@@ -35,9 +35,8 @@ from weekpulse.sources.zones import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A subtree is template when it occurs in so many different articles of its host, and in this share of them.
+# A subtree is template when it occurs in so many different articles of its host, however large the host is.
 LEAST_ARTICLES = 3
-LEAST_SHARE = 0.1
 
 # A comment, a declaration, or the beginning of a tag, with its attributes if they are few and short.
 TAG = re.compile(
@@ -216,29 +215,31 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``host, template``: the hashes of the subtrees that recur across the articles of each host.
+def _page_key(html: Column, low: str, high: str) -> list[Column]:
+    """Two hashes that tell the sources of pages apart."""
+    return [F.xxhash64(html).alias(low), F.xxhash64(F.lit(1), html).alias(high)]
 
-    A page counts by its text outside all asides, so copies of an article on
-    one host count once.  A host's list is short: a subtree in a tenth of the
-    articles leaves room for ten times as many as a page has.
+
+def page_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """``host, low, high, template``: the hashes of a page's subtrees that recur across the articles of its host.
+
+    A page is known by its host and the hashes of its source; one without
+    such subtrees is left out.  Pages count by their text outside all asides,
+    so copies of an article on one host count once.
     """
 
     def compute(column: pa.Array) -> Iterator[list[pa.Array]]:
         found = [subtree_hashes(page or "") for page in column.to_pylist()]
         yield [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))]
 
-    sources = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html"))
-    cut = with_arrow_columns(sources, "html", "article long, subtrees array<long>", compute, ["host"]).where("host <> ''")
-    # The null subtree stands for the page itself and counts the host's articles.
-    seen = cut.select("host", "article", F.explode(F.concat("subtrees", F.array(F.lit(None).cast("long")))).alias("subtree")).distinct()
-    counted = seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("articles"))
-    by_host = counted.where(F.col("articles") >= LEAST_ARTICLES).groupBy("host").agg(
-        F.max(F.when(F.col("subtree").isNull(), F.col("articles"))).alias("total"),
-        F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("subtree", "articles"))).alias("found"),
-    )
-    common = F.filter("found", lambda x: x["articles"] >= F.col("total") * LEAST_SHARE)
-    return by_host.select("host", F.transform(common, lambda x: x["subtree"]).alias("template")).where(F.size("template") > 0)
+    sources = pages.select(host_of(F.col(url)).alias("host"), *_page_key(F.col(html), "low", "high"), F.col(html).alias("html")).where("host <> ''")
+    cut = stored(with_arrow_columns(sources, "html", "article long, subtrees array<long>", compute, ["host", "low", "high"]), "subtrees")
+    seen = cut.select("host", "article", F.explode("subtrees").alias("subtree")).distinct()
+    common = seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("articles")).where(F.col("articles") >= LEAST_ARTICLES)
+    # A site may have any number of such subtrees, so they are dealt out and not gathered by host.
+    own = cut.select("host", "low", "high", F.explode("subtrees").alias("subtree"))
+    found = own.join(common.select("host", "subtree").hint("merge"), ["host", "subtree"])
+    return found.groupBy("host", "low", "high").agg(F.sort_array(F.collect_set("subtree")).alias("template"))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", keep: list[str] | None = None) -> DataFrame:
@@ -246,10 +247,10 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ke
 
     Pages without a host are judged by the roles of their elements alone.
     """
-    templates = stored(site_templates(pages, url, html), "templates").toDF("__host", "__template")
+    templates = stored(page_templates(pages, url, html), "templates").toDF("__host", "__low", "__high", "__template")
     keep = [c for c in (pages.columns if keep is None else keep) if c != "text"]
-    sources = pages.select(*keep, F.coalesce(F.col(html), F.lit("")).alias("__html"), host_of(F.col(url)).alias("__host"))
-    joined = sources.join(templates, "__host", "left")
+    sources = pages.select(*keep, F.coalesce(F.col(html), F.lit("")).alias("__html"), host_of(F.col(url)).alias("__host"), *_page_key(F.col(html), "__low", "__high"))
+    joined = sources.join(templates, ["__host", "__low", "__high"], "left")
     inputs = joined.select(*keep, "__html", "__template")
     schema = inputs.select(*keep).schema.add("text", "string")
 
