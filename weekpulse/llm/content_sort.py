@@ -25,7 +25,6 @@ from weekpulse.sources.zones import stored
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 HEAD_CHARS = 24
-RANGES_PER_PARTITION = 2
 SAMPLED_PER_RANGE = 64
 
 
@@ -80,10 +79,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Other columns of ``docs`` do not matter; no row gives an empty result.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    ranges = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    splitters = sampled_splitters(docs, ranges)
+    splitters = sampled_splitters(docs, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     best = F.struct((-F.length("text")).alias("shortness"), "id", F.monotonically_increasing_id().alias("row")).alias("best")
     dealt = with_sort_key(docs).select("key", "content", "digest", best, range_of(F.col("key"), splitters).alias("range"))
+    # Every range is a partition of its own, which the windows below keep.
+    dealt = dealt.repartitionById(len(splitters) + 1, F.col("range"))
 
     order = Window.partitionBy("range").orderBy("key")
     at_edge = F.lag("key").over(order).isNull() | F.lead("key").over(order).isNull()
