@@ -26,6 +26,7 @@ from weekpulse.sources.zones import stored
 DIGITS = 64
 BLOCK_LEVELS = 8
 BLOCK_NODES = 1 << BLOCK_LEVELS
+BLOCKS_PER_TASK = 1024
 PATH = "array<struct<before: string, after: string>>"
 
 
@@ -75,8 +76,10 @@ def _blocks(nodes: DataFrame, carried: list[str]) -> DataFrame:
     their roots lie on one level; a single block is hashed up to one node.
     """
     member = F.struct("place", "leaf", *carried)
-    block = F.floor(F.col("place") / BLOCK_NODES).alias("block")
-    grouped = nodes.groupBy("tree", block).agg(F.array_sort(F.collect_list(member)).alias("members"))
+    # Blocks are small but take long to hash, so tasks are counted by nodes and not by bytes.
+    tasks = max(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), nodes.count() // (BLOCK_NODES * BLOCKS_PER_TASK))
+    dealt = nodes.withColumn("block", F.floor(F.col("place") / BLOCK_NODES)).repartition(tasks, "tree", "block")
+    grouped = dealt.groupBy("tree", "block").agg(F.array_sort(F.collect_list(member)).alias("members"))
     size, alone = F.size("members"), F.max("block").over(Window.partitionBy("tree")) == 0
     # The number of binary digits of size - 1 is how often the nodes can be halved.
     steps = F.when(~alone, BLOCK_LEVELS).when(size == 1, 0).otherwise(F.length(F.bin(size - 1)))
