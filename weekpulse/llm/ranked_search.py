@@ -36,7 +36,7 @@ from weekpulse.sources.zones import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHARD_POSTINGS = 1 << 20
+SHARD_POSTINGS = 1 << 19
 BLOCK_QUERIES = 1000
 SHORT_INTERVAL = 512
 # Stands for a missing identifier between Spark and pandas, which would turn whole numbers beside nulls into fractions.
