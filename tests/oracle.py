@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["business", "checkin", "review", "reviewer", "tip", "landing_lines", "landing_archive"]
+TABLES = ["business", "checkin", "review", "reviewer", "tip", "landing_lines", "landing_archive", "review_delivery"]
 
 
 def _norm(v):

@@ -23,6 +23,15 @@ def split_list(col: str | Column) -> Column:
     return F.split(F.trim(c), LIST_SEPARATOR)
 
 
+def split_pieces(col: str | Column) -> Column:
+    """Split comma-separated text into an array of strings, without any whitespace around the pieces.
+
+    Unlike :func:`split_list`, tabs and line breaks at the ends of the text go too.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.split(F.regexp_replace(c, r"^\s+|\s+$", ""), LIST_SEPARATOR)
+
+
 def friend_ids(col: str | Column) -> Column:
     """The ids of a friends list: split pieces, without empty pieces and ``None``."""
     return F.filter(split_list(col), lambda p: (p != F.lit("")) & (p != F.lit("None")))

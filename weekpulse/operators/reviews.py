@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekpulse.functions.time import week_key
 from weekpulse.sources.zones import checkpoint_root
 
 # The heavy-hitter summary runs in Python workers; sending this module's
@@ -38,6 +39,32 @@ def duplicate_reviews_report(review: DataFrame) -> DataFrame:
     )
 
 
+def rating_restatements(deliveries: DataFrame, open_days: int = 30) -> DataFrame:
+    """Weekly ratings as first reported and as they stand now, where reviews came too late for the first report.
+
+    ``deliveries`` has two times for every review: ``written`` and ``arrived``.
+    A week (Monday to Sunday) is reported ``open_days`` days after it ends; a
+    review that arrives at that moment or later is late.  Rows
+    ``business_id, week, late_reviews, first_stars, final_stars`` for every
+    week with a late review; a rating is null while no review has stars.
+
+    Both ratings come from one aggregation that combines map-side, so a
+    business with many reviews costs one row per week and task.
+    """
+    reported = F.date_add(F.next_day("written", "Mon"), open_days).cast("timestamp_ntz")
+    late = F.col("arrived") >= reported
+    return (
+        deliveries.withColumn("late", late)
+        .groupBy("business_id", week_key("written").alias("week"))
+        .agg(
+            F.count_if("late").alias("late_reviews"),
+            F.round(F.avg(F.when(~F.col("late"), F.col("stars"))), 1).alias("first_stars"),
+            F.round(F.avg("stars"), 1).alias("final_stars"),
+        )
+        .where("late_reviews > 0")
+    )
+
+
 # Sketch size of the distinct-reviewer estimate: 2^12 buckets, about 1.6%
 # relative error; small sets are kept as exact lists inside the sketch.
 HLL_LG_K = 12

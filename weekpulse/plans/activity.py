@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -56,21 +55,6 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def restrict_to(tables, business: DataFrame) -> SimpleNamespace:
-    """The tables cut down to the given business rows and their events.
-
-    For a lookup of a few businesses the events are semi-joined to their ids
-    before any aggregation, so the series is built for those businesses only.
-    Their fact rows are exactly the full fact's rows of those businesses.
-    """
-    ids = business.select("business_id")
-    return SimpleNamespace(
-        business=business,
-        checkin=tables.checkin.join(ids, "business_id", "left_semi"),
-        review=tables.review.join(ids, "business_id", "left_semi"),
-    )
-
-
 def build_bridge(tables: Tables) -> DataFrame:
     """The category bridge as a lazy plan; active ids come straight from the events, without weekly totals."""
     checkins, reviews = E.checkin_events(tables.checkin), E.review_events(tables.review)

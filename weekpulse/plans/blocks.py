@@ -20,8 +20,9 @@ from weekpulse.operators import series as S
 from weekpulse.plans import sql_parts as Q
 from weekpulse.plans.activity import FACT_COLUMNS, build_bridge, build_fact, build_series, materialized, run_categories, run_weekly_activity
 from weekpulse.plans.drilldown import CATEGORY
+from weekpulse.sources.serving import read_fact
 from weekpulse.sources.tables import BUSINESS, CHECKIN, REVIEW, REVIEWER, TIP, Tables, read_table
-from weekpulse.sources.zones import Zones, checkpoint_root, work_root
+from weekpulse.sources.zones import FACT, Zones, checkpoint_root, has_committed_data, work_root
 
 # ---------------------------------------------------------------------------
 # Scans and sinks
@@ -63,9 +64,12 @@ ZONE_IO_SQL = " UNION ALL ".join(f"SELECT '{n}' AS dataset, count(*) AS rows FRO
 
 
 def stats_scan(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """The stored weekly fact read back from the Parquet backend."""
-    outputs = run_weekly_activity(spark, Tables(spark, folder), out_root or work_root(spark))
-    return spark.read.parquet(outputs.fact)
+    """The weekly fact under ``out_root`` as last stored; it is built only if there is none yet."""
+    root = out_root or work_root(spark)
+    path = Zones(root).aggregated(FACT)
+    if not has_committed_data(spark, path):
+        run_weekly_activity(spark, Tables(spark, folder), root)
+    return read_fact(spark, path)
 
 
 STATS_SCAN_SQL = f"WITH {Q.fact_ctes()} SELECT * FROM fact"

@@ -2,6 +2,9 @@
 
 The default pair is the one the dashboard example opens with; every query
 takes its own ``name`` and ``category``.
+
+Lookups are answered from stored tables.  With an ``out_root`` that holds them
+already, no raw event is read; otherwise the first lookup stores them there.
 """
 
 from __future__ import annotations
@@ -9,37 +12,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekpulse.functions.time import ISO
+from weekpulse.functions.time import CALENDAR, ISO
 from weekpulse.operators import lookups as L
 from weekpulse.operators.events import checkin_events, review_events
 from weekpulse.plans import sql_parts as Q
-from weekpulse.functions.text import as_list
-from weekpulse.plans.activity import build_bridge, build_fact, materialized, restrict_to
+from weekpulse.plans.activity import build_bridge, build_fact, materialized
+from weekpulse.sources.serving import LookupTables
 from weekpulse.sources.tables import Tables
+from weekpulse.sources.zones import work_root
 
 NAME = "Copper Kettle Coffee"
 CATEGORY = "Coffee & Tea"
 
 
-def _pair_tables(spark: SparkSession, folder: str, name: str | None, category: str):
-    """Tables cut down to the businesses of one category (and name, if given)."""
-    t = Tables(spark, folder)
-    business = t.business.where(F.array_contains(as_list(t.business, "categories"), F.lit(category)))
-    if name is not None:
-        business = business.where(F.col("name") == F.lit(name))
-    return restrict_to(t, business)
+def stored_fact(spark: SparkSession, folder: str, out_root: str | None = None, basis: str = CALENDAR) -> DataFrame:
+    """The fact as last stored for lookups under ``out_root``, stored first if it isn't there."""
+    lookups = LookupTables(out_root or work_root(spark))
+    if not lookups.holds(spark, f"fact_{basis}"):
+        lookups.store(spark, fact=build_fact(Tables(spark, folder), basis), basis=basis)
+    return lookups.fact(spark, basis)
 
 
-def names_in_category(spark: SparkSession, folder: str, category: str = CATEGORY) -> DataFrame:
-    return L.names_in_category(build_bridge(_pair_tables(spark, folder, None, category)), category)
+def names_in_category(spark: SparkSession, folder: str, category: str = CATEGORY, out_root: str | None = None) -> DataFrame:
+    """The distinct business names in one category."""
+    lookups = LookupTables(out_root or work_root(spark))
+    if not lookups.holds(spark, "names"):
+        lookups.store(spark, bridge=build_bridge(Tables(spark, folder)))
+    return lookups.names(spark, category)
 
 
 NAMES_IN_CATEGORY_SQL = f"WITH {Q.bridge_ctes()} SELECT DISTINCT name FROM bridge WHERE category = '{CATEGORY}'"
 
 
-def business_series(spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY) -> DataFrame:
-    fact = materialized(build_fact(_pair_tables(spark, folder, name, category)))
-    return L.business_series(fact, name, category)
+def business_series(
+    spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY, out_root: str | None = None
+) -> DataFrame:
+    """The weekly rows of one name and category with the running total of check-ins."""
+    return L.business_series(stored_fact(spark, folder, out_root), name, category)
 
 
 def _series_sql(basis: str = "calendar") -> str:
@@ -55,9 +64,11 @@ series_rows AS (
 BUSINESS_SERIES_SQL = _series_sql() + " SELECT * FROM series_rows"
 
 
-def chart_series(spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY) -> DataFrame:
-    fact = materialized(build_fact(_pair_tables(spark, folder, name, category)))
-    return L.chart_series(L.business_series(fact, name, category))
+def chart_series(
+    spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY, out_root: str | None = None
+) -> DataFrame:
+    """The three plotted values of one name and category by chart date."""
+    return L.chart_series(business_series(spark, folder, name, category, out_root))
 
 
 # Chart date of a calendar key: the Sunday of week w counted from the year's first Monday.
@@ -70,9 +81,11 @@ SELECT business_id, week, {_WEEK_END} AS week_end, strftime({_WEEK_END}, '%Y-%U'
 FROM series_rows"""
 
 
-def chart_series_iso(spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY) -> DataFrame:
-    fact = materialized(build_fact(_pair_tables(spark, folder, name, category), ISO))
-    return L.chart_series(L.business_series(fact, name, category), iso=True)
+def chart_series_iso(
+    spark: SparkSession, folder: str, name: str = NAME, category: str = CATEGORY, out_root: str | None = None
+) -> DataFrame:
+    """As :func:`chart_series`, on ISO week keys."""
+    return L.chart_series(L.business_series(stored_fact(spark, folder, out_root, ISO), name, category), iso=True)
 
 
 _JAN4 = "make_date(CAST(week // 100 AS INTEGER), 1, 4)"

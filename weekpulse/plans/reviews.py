@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekpulse.functions.text import split_list
+from weekpulse.functions.time import parse_time
 from weekpulse.operators import model as M
 from weekpulse.operators import reviews as Rv
 from weekpulse.operators.events import checkin_events, review_events
@@ -29,6 +30,26 @@ DUPLICATE_REVIEWS_REPORT_SQL = """SELECT review_id, any_value(business_id) AS bu
 FROM review GROUP BY review_id HAVING count(*) >= 2"""
 
 
+def rating_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How reviews that arrived after their week was reported changed its rating."""
+    feed = Tables(spark, folder).review_delivery
+    timed = feed.select("business_id", "stars", parse_time("date").alias("written"), parse_time("arrived_at").alias("arrived"))
+    return Rv.rating_restatements(timed.where("written IS NOT NULL AND arrived IS NOT NULL"))
+
+
+RATING_RESTATEMENTS_SQL = f"""WITH timed AS (
+    SELECT business_id, stars, {Q.parse('date')} AS written, {Q.parse('arrived_at')} AS arrived FROM review_delivery
+),
+judged AS (
+    SELECT business_id, stars, {Q.week('written')} AS week,
+           arrived >= CAST(date_trunc('week', written) AS TIMESTAMP) + INTERVAL 37 DAY AS late
+    FROM timed WHERE written IS NOT NULL AND arrived IS NOT NULL
+)
+SELECT business_id, week, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_reviews,
+       round(avg(stars) FILTER (WHERE NOT late), 1) AS first_stars, round(avg(stars), 1) AS final_stars
+FROM judged GROUP BY business_id, week HAVING count(*) FILTER (WHERE late) > 0"""
+
+
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     reviews = review_events(Tables(spark, folder).review, keep=("user_id",))
     return Rv.approx_distinct_reviewers(reviews)

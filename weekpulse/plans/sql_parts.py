@@ -22,6 +22,11 @@ def split(x: str) -> str:
     return SPLIT.format(x=x)
 
 
+def pieces(x: str) -> str:
+    """The pieces of a list without any whitespace around them, tabs at the ends included."""
+    return rf"string_split_regex(regexp_replace({x}, '^\s+|\s+$', '', 'g'), '\s*,\s*')"
+
+
 def parse(x: str) -> str:
     return PARSE.format(x=x)
 
