@@ -261,3 +261,27 @@ def test_clean_datasets_with_a_given_schema(spark, medium, tmp_path):
     assert got["review"] == (scanned.count(), scanned.where("_corrupt_record IS NOT NULL").count())
     stored = spark.read.parquet(str(root / "cleaned" / "review"))
     assert dict(stored.dtypes)["stars"] == "double"
+
+
+def test_a_business_that_arrives_again_is_replaced(spark, tmp_path):
+    """Two made-up archives bring the same business; the line of the later one holds, and both archives' events count."""
+    import io
+    import tarfile
+
+    def archive(lines: dict[str, str]) -> bytes:
+        out = io.BytesIO()
+        with tarfile.open(fileobj=out, mode="w") as tar:
+            for name, text in lines.items():
+                info = tarfile.TarInfo(f"dataset/dataset_{name}.json")
+                info.size = len(text)
+                tar.addfile(info, io.BytesIO(text.encode()))
+        return out.getvalue()
+
+    business = '{{"business_id": "b", "name": "{}", "state": "PA", "categories": "Food"}}\n'
+    checkin = '{"business_id": "b", "date": "2019-01-02 10:00:00"}\n'
+    rows = [(2, "two.tar", archive({"business": business.format("new"), "checkin": checkin, "review": ""}))]
+    rows += [(1, "one.tar", archive({"business": business.format("older") + business.format("old"), "checkin": checkin, "review": ""}))]
+    spark.createDataFrame(rows, "archive_id long, file_name string, content binary").write.parquet(str(tmp_path / "landing_archive.parquet"))
+    for _ in range(2):
+        fact = P.archive_to_fact(spark, str(tmp_path), str(tmp_path / "lake")).collect()
+        assert [(r.business_id, r.name, r.checkin_count) for r in fact] == [("b", "new", 2)]
