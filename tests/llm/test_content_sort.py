@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from weekpulse.llm.content_sort import exact_duplicates, range_of, sampled_splitters
+from weekpulse.llm.content_sort import exact_duplicates, sampled_splitters
+from weekpulse.llm.ranges import count_below
 
 SCHEMA = "doc_id long, text string, key string, range int"
 ODD = [None, "", " \t\n\x0b\f\r", "a b", "ab", "a b", "A b", "a\x00b", "日本 語", "日本語", "x" * 300_000, "x " * 300_000]
@@ -60,8 +61,9 @@ def test_no_rows(spark):
 @pytest.mark.parametrize("splitters", [[], ["b"], ["b", "d"], ["b", "d", "f", "h", "j"]])
 def test_ranges_by_halving(spark, splitters):
     keys = spark.createDataFrame([(k,) for k in "abcdefghijk"], "key string")
-    got = {r.key: r.at for r in keys.select("key", range_of(keys.key, splitters).alias("at")).collect()}
-    assert got == {k: sum(s <= k for s in splitters) for k in "abcdefghijk"}
+    counts = [count_below(keys.key, splitters, "string", inclusive) for inclusive in (False, True)]
+    got = {r[0]: (r[1], r[2]) for r in keys.select("key", *counts).collect()}
+    assert got == {k: (sum(s < k for s in splitters), sum(s <= k for s in splitters)) for k in "abcdefghijk"}
 
 
 def test_splitters_divide_copies(spark):

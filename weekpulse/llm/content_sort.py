@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekpulse.llm.fingerprints import _let
+from weekpulse.llm.ranges import count_below
 from weekpulse.sources.tables import read_table
 from weekpulse.sources.zones import stored
 
@@ -59,16 +59,6 @@ def sampled_splitters(docs: DataFrame, ranges: int) -> list[str]:
     return sorted({r.key for r in cuts.collect()})
 
 
-def range_of(key: Column, splitters: list[str]) -> Column:
-    """How many of the sorted splitters are not above ``key``, found by halving steps."""
-    if not splitters:
-        return F.lit(0)
-    # One text that Spark folds into one constant list: the plan has the same shape for any number of ranges.
-    cuts = F.split(F.lit("\n".join(splitters)), "\n")
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(splitters).bit_length()))])
-    return _let(key, lambda k: F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= k, at + step).otherwise(at)))
-
-
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, keep_id, group_size, kept, text_sha256`` for every row of ``docs``.
 
@@ -81,7 +71,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     splitters = sampled_splitters(docs, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     best = F.struct((-F.length("text")).alias("shortness"), "id", F.monotonically_increasing_id().alias("row")).alias("best")
-    dealt = with_sort_key(docs).select("key", "content", "digest", best, range_of(F.col("key"), splitters).alias("range"))
+    dealt = with_sort_key(docs).select("key", "content", "digest", best, count_below(F.col("key"), splitters, "string", inclusive=True).alias("range"))
     # Every range is a partition of its own, which the windows below keep.
     dealt = dealt.repartitionById(len(splitters) + 1, F.col("range"))
 

@@ -20,22 +20,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weekpulse.llm.ranges import constants, count_below, let
 from weekpulse.sources.tables import read_table
 
 RUN_WORDS = 5
 FINGERPRINT_CODES = 128
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, also where ``body`` uses it for every element of an array."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def syncmer_anchors(text: Column) -> Column:
     """``array<struct<position, code>>``: the anchors of a text, by the number of their first word.
 
     Case and the kind of white space do not matter.  A text of one to four
-    words has one anchor, an empty or null one none.
+    words has one anchor, and so has a longer one of which no run was kept; an
+    empty or null text has none.
     """
     words = F.filter(F.split(F.lower(F.translate(F.coalesce(text, F.lit("")), "\n\r\t", "   ")), " "), lambda w: w != "")
 
@@ -47,11 +44,12 @@ def syncmer_anchors(text: Column) -> Column:
 
     def anchors(words: Column) -> Column:
         codes = F.transform(words, lambda w: F.xxhash64(w))
-        pairs = _let(codes, lambda c: F.zip_with(F.slice(c, 1, F.size(c) - 1), F.slice(c, 2, F.size(c)), lambda a, b: F.xxhash64(a, b)))
+        pairs = let(codes, lambda c: F.zip_with(F.slice(c, 1, F.size(c) - 1), F.slice(c, 2, F.size(c)), lambda a, b: F.xxhash64(a, b)))
         short = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(words).alias("code")))
-        return F.when(F.size(words) >= RUN_WORDS, _let(pairs, kept)).when(F.size(words) > 0, short).otherwise(F.slice(short, 1, 0))
+        any_kept = let(let(pairs, kept), lambda a: F.when(F.size(a) > 0, a).otherwise(short))
+        return F.when(F.size(words) >= RUN_WORDS, any_kept).when(F.size(words) > 0, short).otherwise(F.slice(short, 1, 0))
 
-    return _let(words, anchors)
+    return let(words, anchors)
 
 
 def fingerprint_codes(text: Column) -> Column:
@@ -81,21 +79,24 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     Rows are dealt into ranges of keys that are sorted on their own.  The
     highest row of each range is also sent to the range above, whose lowest
     row it follows.  So rows travel once, and no task sees all of them.
-    Keys must differ and not be null.
+    Keys are whole numbers that must differ and not be null.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(docs.approxQuantile(key, [i / parts for i in range(1, parts)], 0.1 / parts)))
-    part = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]).cast("array<double>"), lambda c: c <= F.col(key)))
-    highest = dict(sorted((r[0], r[1]) for r in docs.groupBy(part.alias("part")).agg(F.max(key)).collect()))
-    above = dict(zip(highest, [*list(highest)[1:], next(iter(highest), None)]))
-    # Where a range's highest row goes besides its own range.
-    guests = [F.when(F.col(key) == F.lit(top), F.array(F.struct(F.lit(p).alias("part"), F.lit(False).alias("guest")), F.struct(F.lit(above[p]).alias("part"), F.lit(True).alias("guest")))) for p, top in highest.items()]
-    own = F.array(F.struct(part.alias("part"), F.lit(False).alias("guest")))
-    dealt = docs.withColumn("__to", F.explode(F.coalesce(*guests, own)))
-    order = Window.partitionBy("__to.part").orderBy("__to.guest", F.desc(key))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = [int(c) for c in sorted(set(docs.approxQuantile(key, [i / parts for i in range(1, parts)], 0.1 / parts)))]
+    ranges = docs.select(F.col(key).alias("key"), count_below(F.col(key), cuts, "long", inclusive=True).alias("range"))
+    highest = ranges.groupBy("range").agg(F.max("key").alias("key"))
+    tops = sorted(r.key for r in highest.collect())
+    if not tops:
+        return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
+    to = lambda part, guest: F.struct(part.cast("int").alias("part"), F.lit(guest).alias("guest"))
+    own = F.col("__part")
+    is_highest = F.get(constants(tops, "long"), own) == F.col(key)
+    places = F.when(is_highest, F.array(to(own, False), to((own + 1) % len(tops), True))).otherwise(F.array(to(own, False)))
+    dealt = docs.withColumn("__part", count_below(F.col(key), tops, "long")).withColumn("__to", F.explode(places))
+    dealt = dealt.select(*docs.columns, F.col("__to.part").alias("__part"), F.col("__to.guest").alias("__guest")).repartitionById(len(tops), F.col("__part"))
+    order = Window.partitionBy("__part").orderBy("__guest", F.desc(key))
     following = dealt.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
-    return following.where(~F.col("__to.guest")).drop("__to")
+    return following.where(~F.col("__guest")).drop("__part", "__guest")
 
 
 def edited_text(text: Column, following: Column) -> Column:

@@ -11,7 +11,8 @@ footers, asides, forms, and elements whose class or id names an advert,
 a notice, a sidebar or reader comments.
 
 Paragraphs, headings and list items inside an ``article`` or ``main`` element
-are never template, however often they are quoted or copied.
+are never template, however often they are quoted or copied.  On a page without
+one, the smallest element that holds most of the text takes its place.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import re
 import sys
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -52,17 +54,27 @@ ASIDE = frozenset("nav footer aside form menu dialog button head".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
+ARTICLE = frozenset("article main".split())
+# Elements that hold the whole page, so no name can make them something beside the article.
+WHOLE = frozenset("html body article main".split())
+# Parts of a text, as opposed to boxes and whole lists.
+ITEMS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dt dd td th tr caption figcaption".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre dt dd td th caption figcaption tr tbody table ul ol dl".split())
 CLOSES_PARAGRAPH = frozenset(
     "p div article section main ul ol dl table h1 h2 h3 h4 h5 h6 blockquote pre form nav footer header aside hr figure address details fieldset".split()
 )
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Words in a class or id that name something other than the article.
+# Words that name something other than the article.  A class or id counts if it has one of them and else only
+# words of place or shape: "site-footer" does, "no-sidebar" and "comments-open" don't.
 ASIDE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising adbox sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup modal
     overlay sidebar widget menu nav navbar navigation breadcrumb breadcrumbs pagination pager footer comment comments disqus replies respond share
     sharing social related recommended newsletter subscribe signup login toolbar masthead skip""".split()
 )
+PLACE_WORDS = frozenset(
+    """site page main primary secondary left right top bottom inner outer wrap wrapper container box block area section list item items bar panel content
+    global post posts article articles links link form text icons buttons button row col column group header the""".split()
+)
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
 
 
@@ -75,6 +87,7 @@ class Element(NamedTuple):
     end: int
     aside: bool
     counted: bool
+    item: bool
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -85,9 +98,9 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     for name, value in NAMES.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower() if name.lower() != "class" and name.lower() != "id" else value.strip("\"'")
         if name in ("class", "id"):
-            words = {w.lower() for w in WORDS.findall(value)}
-            if words & ASIDE_WORDS or ("header" in words and not in_article):
-                return True
+            for words in () if tag in WHOLE else ({w.lower() for w in WORDS.findall(v)} for v in value.split()):
+                if words <= ASIDE_WORDS | PLACE_WORDS and (words & ASIDE_WORDS or "header" in words and not in_article):
+                    return True
         elif name == "role" and value in ASIDE_ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
             return True
         elif name == "style" and "display:none" in value.replace(" ", ""):
@@ -120,19 +133,21 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
     """Text segments in page order (a space where a block begins or ends) and all elements that could be template."""
     segments: list[str] = []
     elements: list[Element] = []
+    article = False
     # Open elements: tag, first segment, source start, aside, holds the article, inside it.
     stack: list[list] = [["", 0, 0, False, False, False]]
 
     def close(end: int) -> None:
+        nonlocal article
         tag, first, start, aside, holds, inside = stack.pop()
         if tag not in INLINE:
             segments.append(" ")
         if holds:
             stack[-1][4] = True
-        if tag in ("article", "main"):
-            stack[-1][4] = True
+        if tag in ARTICLE:
+            stack[-1][4] = article = True
         elif not holds and len(segments) > first and (aside or tag not in INLINE and not (inside and tag in PROSE)):
-            elements.append(Element(first, len(segments), start, end, aside, tag not in ("html", "body", "head")))
+            elements.append(Element(first, len(segments), start, end, aside, tag not in ("html", "body", "head"), tag in ITEMS))
 
     at, n, last, failed = 0, len(page), page.rfind(">"), set()
     look = at
@@ -180,11 +195,25 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
                 break
             if stack[depth][0] not in INLINE and stack[depth][0] not in ended:
                 break
-        inside = stack[-1][5] or stack[-1][0] in ("article", "main")
+        inside = stack[-1][5] or stack[-1][0] in ARTICLE
         stack.append([tag, len(segments), found.start(), _is_aside(tag, attributes, inside), False, inside])
     while len(stack) > 1:
         close(n)
-    return segments, elements
+    return segments, elements if article else _around_content(segments, elements)
+
+
+def _around_content(segments: list[str], elements: list[Element]) -> list[Element]:
+    """``elements`` without the paragraphs, headings and items inside the smallest one that holds most of the page's text."""
+    own = [len(s.strip()) for s in segments]
+    for e in elements:
+        if e.aside:
+            own[e.first : e.last] = [0] * (e.last - e.first)
+    upto = [0, *accumulate(own)]
+    large = [e for e in elements if not e.aside and not e.item and 2 * (upto[e.last] - upto[e.first]) > upto[-1]]
+    if not large:
+        return elements
+    content = min(large, key=lambda e: e.end - e.start)
+    return [e for e in elements if e.aside or not (e.item and content.start <= e.start and e.end <= content.end)]
 
 
 def _hash(text: str) -> int:
