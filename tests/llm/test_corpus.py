@@ -181,7 +181,9 @@ def test_machine_learns_pairs():
     assert ((machine.margins(rows, slots, 2000) > 0) == labels).mean() > 0.99
 
 
-def test_base_scores_equal_brute_force(docs, rows, model):
+@pytest.mark.parametrize("common", [100_000, 3, 0])
+def test_base_scores_equal_brute_force(docs, rows, model, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", common)
     training = docs.where("doc_id % 3 <> 0")
     attention = language_model.AttentionModel([], model.size)
     got = {r.doc_id: r for r in language_model.score_texts(docs, training, pieces.encode_pieces(docs, model), attention).collect()}
