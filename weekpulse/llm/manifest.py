@@ -78,11 +78,12 @@ def _blocks(nodes: DataFrame, carried: list[str]) -> DataFrame:
     member = F.struct("place", "leaf", *carried)
     # Blocks are small but take long to hash, so tasks are counted by nodes and not by bytes.
     tasks = max(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), nodes.count() // (BLOCK_NODES * BLOCKS_PER_TASK))
-    dealt = nodes.withColumn("block", F.floor(F.col("place") / BLOCK_NODES)).repartition(tasks, "tree", "block")
-    grouped = dealt.groupBy("tree", "block").agg(F.array_sort(F.collect_list(member)).alias("members"))
-    size, alone = F.size("members"), F.max("block").over(Window.partitionBy("tree")) == 0
+    trees = stored(nodes.groupBy("tree").agg((F.max("place") < BLOCK_NODES).alias("alone")), "trees")
+    dealt = nodes.join(trees, "tree").withColumn("block", F.floor(F.col("place") / BLOCK_NODES)).repartition(tasks, "tree", "block")
+    grouped = dealt.groupBy("tree", "block").agg(F.first("alone").alias("alone"), F.array_sort(F.collect_list(member)).alias("members"))
+    size = F.size("members")
     # The number of binary digits of size - 1 is how often the nodes can be halved.
-    steps = F.when(~alone, BLOCK_LEVELS).when(size == 1, 0).otherwise(F.length(F.bin(size - 1)))
+    steps = F.when(~F.col("alone"), BLOCK_LEVELS).when(size == 1, 0).otherwise(F.length(F.bin(size - 1)))
     first = F.array(F.array_join(F.transform("members", lambda m: m["leaf"]), ""))
     up = lambda levels, _: F.concat(levels, F.array(parents(F.element_at(levels, -1))))
     levels = F.aggregate(F.slice(F.sequence(F.lit(1), F.lit(BLOCK_LEVELS)), F.lit(1), F.col("steps")), first, up)
