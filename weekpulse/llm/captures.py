@@ -25,11 +25,11 @@ from functools import lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekpulse.sources.files import storage_opener
 from weekpulse.sources.tables import read_table
 from weekpulse.sources.zones import work_root
 
@@ -39,6 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEAST_REVISIT_BYTES = 100
 BLOCK_LINES = 500
 FILE_BYTES = 256 << 20
+# Compressed records that one task reads back, at most.
+TASK_BYTES = 64 << 20
 CAPTURED_AT = "1970-01-01T00:00:00Z"
 GZIP_LEVEL = 4
 
@@ -53,11 +55,6 @@ def url_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(F.lower(host), r"\.")), ","), F.lit(")"), F.substring(rest, F.length(host) + 1, F.length(rest)))
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI and the path in it; Spark writes local URIs with a single slash."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri)) if re.match(r"\w+:", uri) else (fs.LocalFileSystem(), uri)
-
-
 def _record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One compressed record: the HTTP header, and the payload unless it revisits another record."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -107,9 +104,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     of its own, and the list of captures names those of the attempts that
     finished; it is stored beside them, so nothing is written twice.
     """
+    storage = storage_opener(pages.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _file_system(folder)
+        files, root = storage(folder)
         out, name, at = None, "", 0
         for batch in batches:
             found = []
@@ -138,11 +136,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 def write_index(captures: DataFrame, folder: str) -> list[tuple[str, int, str, int]]:
     """Write the capture index to ``folder``; returns the first key, name and directory offset of each index file."""
+    storage = storage_opener(captures.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines: list[str] = []
         directory: list[list] = []
-        files, root = _file_system(folder)
+        files, root = storage(folder)
         name, out = f"index-{uuid.uuid4().hex}.cdx", None
 
         def flush() -> None:
@@ -173,16 +172,25 @@ def write_index(captures: DataFrame, folder: str) -> list[tuple[str, int, str, i
     return sorted(tuple(p) for p in parts)
 
 
-def fetch_captures(requests: DataFrame, parts: list[tuple[str, int, str, int]], folder: str) -> DataFrame:
+def reading_tasks(captures: DataFrame) -> int:
+    """Into how many tasks to deal the reading of all records: one per core, or more if they take many bytes in the archives."""
+    size = captures.agg(F.sum("length")).first()[0] or 0
+    return max(captures.sparkSession.sparkContext.defaultParallelism, 1 + size // TASK_BYTES)
+
+
+def fetch_captures(requests: DataFrame, parts: list[tuple[str, int, str, int]], folder: str, tasks: int | None = None) -> DataFrame:
     """The archived records of the requested ``(url, page_id)`` pairs, found through the index.
 
     Repeated requests count once; a pair that was captured several times
     gives all its records, one without a capture gives none.  The requests
-    are sorted first, so that a task reads each index block once.
+    are sorted first, so that a task reads each index block once.  They are
+    small beside the records they lead to, so Spark would give many of them
+    to one task; ``tasks`` fixes the number of tasks instead.
     """
+    storage = storage_opener(requests.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _file_system(folder)
+        files, root = storage(folder)
         first = [(key, page_id) for key, page_id, _, _ in parts]
 
         @lru_cache(16)
@@ -236,7 +244,9 @@ def fetch_captures(requests: DataFrame, parts: list[tuple[str, int, str, int]],
             yield _records(rows)
 
     wanted = requests.select(url_key(F.col("url")).alias("key"), "page_id").distinct()
-    return wanted.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(run, RECORD_SCHEMA)
+    order = ["key", "page_id"]
+    dealt = wanted.repartitionByRange(*order) if tasks is None else wanted.repartitionByRange(tasks, *order)
+    return dealt.sortWithinPartitions(*order).mapInArrow(run, RECORD_SCHEMA)
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:
@@ -249,5 +259,5 @@ def archived_pages(spark: SparkSession, folder: str, archive: str | None = None)
     """Write all pages to archives with an index, then read every record back through it."""
     pages = read_table(spark, folder, "pages")
     archive = archive or work_root(spark, "archive")
-    parts = write_index(write_archives(pages, archive), archive)
-    return fetch_captures(pages, parts, archive).drop("url", "payload")
+    captures = write_archives(pages, archive)
+    return fetch_captures(pages, write_index(captures, archive), archive, reading_tasks(captures)).drop("url", "payload")
