@@ -29,9 +29,9 @@ Path = tuple[str | None, ...]
 
 
 def token_count(text: Column) -> Column:
-    """White-space separated tokens, counted by their separators; 0 for a null or empty text."""
-    bare = F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))
-    return F.coalesce(F.when(F.length(text) > 0, F.octet_length(text) - F.octet_length(bare) + 1), F.lit(0)).cast("long")
+    """Runs of anything but ASCII white space; 0 for a null or empty text."""
+    # White space goes, and of every token its first character stays.
+    return F.coalesce(F.length(F.regexp_replace(text, r"\s++|(\S)\S*+", "$1")), F.lit(0)).cast("long")
 
 
 def share_out(budget: float, weights: list[float], capacities: list[float]) -> list[float]:
