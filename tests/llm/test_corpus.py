@@ -181,6 +181,19 @@ def test_machine_learns_pairs():
     assert ((machine.margins(rows, slots, 2000) > 0) == labels).mean() > 0.99
 
 
+def test_terms_that_are_toxic_only_together(spark):
+    """Two made-up words, each in half of both classes; texts with both or neither are toxic."""
+    rng = random.Random(6)
+    rows = []
+    for i, text in enumerate(_texts(1200)):
+        words = text.split() + ([["wuzzle"], ["snorp"]][i // 2 % 2] if i % 2 else ["wuzzle", "snorp"] if i % 4 else [])
+        rows.append((i, " ".join(rng.sample(words, len(words))), int(i % 2 == 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.fit_toxicity_model(df, df.where("doc_id < 900").select("doc_id", "toxic"))
+    found = toxicity.score_toxicity(df.where("doc_id >= 900"), machine)
+    assert found.where("(score >= 0.5) = (toxic = 1)").count() >= 285
+
+
 @pytest.mark.parametrize("common", [100_000, 3, 0])
 def test_base_scores_equal_brute_force(docs, rows, model, monkeypatch, common):
     monkeypatch.setattr(language_model, "COMMON_WORDS", common)
@@ -241,6 +254,8 @@ def test_archives_round_trip(spark, tmp_path, monkeypatch):
         payload, first = (html or "").encode(), 0 if html == long and i else None
         assert (got[i].payload_bytes, got[i].payload_digest, got[i].refers_to) == (len(payload), hashlib.sha256(payload).hexdigest(), first)
         assert got[i].record_type == ("response" if first is None else "revisit") and (first is not None or bytes(got[i].payload) == payload)
+    dealt = captures.fetch_captures(df, parts, str(tmp_path), tasks=4).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert len(dealt) == len(pages) and len({r.task for r in dealt}) == 4
     assert captures.fetch_captures(df.withColumn("page_id", F.lit(77).cast("long")), parts, str(tmp_path)).count() == 0
     assert captures.fetch_captures(df, captures.write_index(captures.write_archives(df.limit(0), str(tmp_path / "e")), str(tmp_path / "e")), str(tmp_path / "e")).count() == 0
 
@@ -275,6 +290,13 @@ def test_tags_end_behind_their_quoted_values():
     assert text('<i">"' * 50_000 + '"').count('"') == 50_001
 
 
+def test_tokens_are_runs_of_other_than_white_space(spark, rows):
+    texts = [*rows.values(), None, "   ", "a  b", "a\tb", " a\r\n\n b ", "\U0001f600\U0001f600 x", "word " * 300_000]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text, n in df.select("text", mixing.token_count(F.col("text"))).collect():
+        assert n == len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+
+
 def test_budgets_and_mix(spark, docs, empty):
     tokens = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     # x cannot spend its 250 and leaves the rest to its sibling y, not to b.

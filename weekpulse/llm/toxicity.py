@@ -5,8 +5,9 @@ into a fixed number of slots.  The machine adds a weight per term and, for
 each pair of terms, the product of their factor vectors.  So it learns that
 two terms are toxic together which are harmless apart.
 
-Only the terms that tell the two classes apart in the training rows carry
-weights; the others would add noise to long texts.
+Only terms that tell the two classes apart in the training rows carry weights,
+be it alone or together with another term; the others would add noise to long
+texts.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ SLOT_BITS = 18
 PREFIXES = (4, 6, 8)
 TERMS = 2048
 FACTORS = 8
+# Terms in so many documents of the sample, the commonest first, are looked at in pairs; rarer ones meet too seldom to tell.
+PAIRED_TERMS = 4096
+# How many standard errors apart the classes must be for a term, and how many more for one of millions of pairs.
+TELLING, TELLING_PAIR = 4, 6
 SAMPLE_PER_CLASS = 4000
 EPOCHS = 30
 FOLDS = 5
@@ -96,20 +101,64 @@ class FactorizationMachine:
                     p -= 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
 
 
+def apart(toxic: np.ndarray, clean: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
+    """How many standard errors the shares of documents with a thing differ between the classes, from its counts in both."""
+    a, b = (max(1, size) for size in sizes)
+    share = (toxic + clean + 1) / (a + b + 2)
+    return np.abs(toxic / a - clean / b) / np.sqrt(share * (1 - share) * (1 / a + 1 / b))
+
+
 def telling_terms(rows: np.ndarray, slots: np.ndarray, labels: np.ndarray, most: int = TERMS) -> np.ndarray:
-    """Numbers for the slots whose share of documents differs most between the classes, -1 for the rest."""
+    """Numbers for the slots that tell the classes apart, -1 for the rest.
+
+    These are the ``most`` slots whose share of documents differs most
+    between the classes, and those of :func:`telling_pairs`.
+    """
     size = 1 << SLOT_BITS
-    toxic, clean = np.bincount(slots[labels[rows] == 1], minlength=size), np.bincount(slots[labels[rows] == 0], minlength=size)
-    a, b = max(1, int(labels.sum())), max(1, int(len(labels) - labels.sum()))
-    share = (toxic + clean + 1) / (a + b + 2)
-    z = (toxic / a - clean / b) / np.sqrt(share * (1 - share) * (1 / a + 1 / b))
-    best = np.argsort(-np.abs(z), kind="stable")[:most]
-    best = best[np.abs(z[best]) > 4]
+    toxic, clean = (np.bincount(slots[labels[rows] == label], minlength=size) for label in (1, 0))
+    alone = apart(toxic, clean, (int(labels.sum()), int(len(labels) - labels.sum())))
+    best = np.argsort(-alone, kind="stable")[:most]
+    best = np.union1d(best[alone[best] > TELLING], telling_pairs(rows, slots, labels, alone))
     chosen = np.full(size, -1, np.int64)
     chosen[best] = np.arange(len(best))
     return chosen
 
 
+def telling_pairs(rows: np.ndarray, slots: np.ndarray, labels: np.ndarray, alone: np.ndarray, most: int = PAIRED_TERMS, block: int = 1024) -> np.ndarray:
+    """The slots that tell the classes apart far better together with another slot than either of the two alone.
+
+    ``alone`` has the standard errors between the classes for each slot.
+    """
+    counts = np.bincount(slots, minlength=len(alone))
+    common = np.argsort(-counts, kind="stable")[:most]
+    common = common[counts[common] > 0]
+    number = np.full(len(counts), -1)
+    number[common] = np.arange(len(common))
+    terms, toxic = number[slots], labels[rows] == 1
+    place = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels != 1)) - 1
+    sizes = int((labels == 1).sum()), int((labels != 1).sum())
+
+    def held(start: int) -> list[np.ndarray]:
+        """Which documents of each class hold each term of a block."""
+        out = []
+        for size, own in zip(sizes, (toxic, ~toxic)):
+            here = own & (terms >= start) & (terms < start + block)
+            out.append(np.zeros((size, min(block, len(common) - start)), np.float32))
+            out[-1][place[rows[here]], terms[here] - start] = 1
+        return out
+
+    telling = np.zeros(len(common), bool)
+    for i in range(0, len(common), block):
+        left = held(i)
+        for j in range(i, len(common), block):
+            both = [a.T @ b for a, b in zip(left, left if i == j else held(j))]
+            single = np.maximum.outer(alone[common[i : i + block]], alone[common[j : j + block]])
+            far = apart(*both, sizes) > single + TELLING_PAIR
+            telling[i : i + block] |= far.any(1)
+            telling[j : j + block] |= far.any(0)
+    return common[telling]
+
+
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = SAMPLE_PER_CLASS
 ) -> FactorizationMachine:
