@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from weekpulse.llm import captures, embeddings, fingerprints, language_id, language_model, main_text, mixing, pieces, shingle_join, toxicity
+from weekpulse.llm import captures, embeddings, fingerprints, language_id, language_model, main_text, mixing, neighbours, pieces, shingle_join, toxicity
 
 ODD = ["", None, " ", "!!!", "one", "ein Wort", "▁ mark ▁", "日本語 テキスト 😀", "tab\tline\nend\r\n", "a" * 3000, "the same words here again " * 400]
 
@@ -91,7 +91,9 @@ def _classes(items: dict, linked) -> dict[int, tuple[int, int]]:
     return out
 
 
-def test_shingle_join_equals_brute_force(docs, empty, rows):
+@pytest.mark.parametrize("block_bytes", [neighbours.BLOCK_BYTES, 300])
+def test_shingle_join_equals_brute_force(docs, empty, rows, monkeypatch, block_bytes):
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", block_bytes)
     got = {r.doc_id: (r.class_id, r.n_links) for r in shingle_join.near_duplicates(docs).collect()}
     want = _classes({k: _shingles(t) for k, t in rows.items()}, lambda a, b: bool(a and b) and len(a & b) >= 0.8 * len(a | b))
     assert got == want

@@ -223,11 +223,12 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
     plain = plain.withColumn("largest", largest).withColumn("v", scaled).drop("largest")
     measured = stored(plain.withColumns({"length": length, "low": F.xxhash64("v"), "high": F.xxhash64(F.lit(1), "v")}), "vectors")
     sound = measured.where("v IS NOT NULL")
-    sets = stored(sound.groupBy("low", "high").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "sets")
+    size = F.max(8 * F.size("v")).alias("bytes")
+    sets = stored(sound.groupBy("low", "high").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), size), "sets")
     items = sound.join(sets.select("id"), "id", "left_semi").select("id", F.expr("transform(v, x -> x / length)").alias("item"))
     hashed = stored(_hashed(items, 2 if sets.count() <= TWO_HASHES else 3), "hashed")
     pairs = stored(candidate_pairs(hashed), "pairs")
-    links = exact_links(sets, pairs, hashed.select("id", F.col("item").alias("content")), linked_vectors)
+    links = exact_links(sets.select("id", "copies", "bytes"), pairs, hashed.select("id", F.col("item").alias("content")), linked_vectors)
     classes = stored(sets.join(links, "id", "left").where("copies > 1 OR n_links > 0"), "classes").withColumnRenamed("id", "first")
     found = measured.select("id", "low", "high", F.col("v").isNotNull().alias("sound")).join(classes, ["low", "high"], "left")
     component = F.when(F.col("sound"), F.coalesce("component", "first", "id")).otherwise(F.col("id"))

@@ -32,6 +32,8 @@ from weekpulse.sources.zones import stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ITEMS = 512
+# Two blocks meet in a task, where their contents take about ten times their size; a longer content makes a block of its own size.
+BLOCK_BYTES = 16 << 20
 
 
 def step(path: Column, signature: Column) -> Column:
@@ -69,15 +71,17 @@ def exact_links(
 ) -> DataFrame:
     """``id, n_links, component`` of every item that has a link; copies count.
 
-    ``items`` has ``id`` and ``copies``, ``pairs`` connects the groups and
-    ``content`` gives the ``content`` of an ``id``.  ``links_of`` takes the
+    ``items`` has ``id``, ``copies`` and ``bytes``, the size of its content,
+    ``pairs`` connects the groups and ``content`` gives the ``content`` of an
+    ``id``.  ``links_of`` takes the
     contents of two blocks and returns which pairs are linked.
     """
     ends = stored(pairs.select(F.explode(F.array("x", "y")).alias("vertex")).distinct(), "ends")
-    groups = stored(connected_components(ends, pairs).toDF("id", "group"), "groups")
-    blocks = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).cast("int").alias("blocks"))
+    groups = stored(connected_components(ends, pairs).toDF("id", "group").join(items, "id"), "groups")
+    needed = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS), F.ceil(F.sum("bytes") / BLOCK_BYTES))
+    blocks = groups.groupBy("group").agg(needed.cast("int").alias("blocks"))
     placed = groups.join(stored(blocks, "blocks"), "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks").cast("long")).cast("int"))
-    members = stored(placed.join(items.select("id", "copies"), "id"), "members")
+    members = stored(placed.drop("bytes"), "members")
     # A block meets every block of its group, itself included, in a cell of its own.
     cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))
     # Contents may be large, and members too many to broadcast: both sides are dealt out at every size.
@@ -87,6 +91,8 @@ def exact_links(
         a, b = rows["cell_a"].iloc[0], rows["cell_b"].iloc[0]
         rows = rows.sort_values("id")
         left, right = rows[rows["block"] == a], rows[rows["block"] == b]
+        if left.empty or right.empty:
+            return pd.DataFrame({"id": [], "n_links": [], "x": [], "y": [], "link": []}).astype({"link": bool})
         linked = links_of(left["content"], right["content"])
         if a == b:
             np.fill_diagonal(linked, False)

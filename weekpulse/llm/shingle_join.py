@@ -61,7 +61,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """``id, low, high, signature``: a document's id, its set's hashes, and its signature; texts without a character have none."""
+    """``id, bytes, low, high, signature``: a document's id and size, its set's hashes, and its signature; texts without a character have none."""
     coder = WordCoder()
 
     def compute(column: pa.Array) -> Iterator[list[pa.Array]]:
@@ -77,9 +77,9 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 high[filled] = np.add.reduceat(mix(values), first).view(np.int64)
                 signed = signatures(kept)
             ends = np.concatenate([[0], np.cumsum(np.where(filled, SIGNATURE, 0))]).astype(np.int32)
-            yield [pa.array(low), pa.array(high), pa.ListArray.from_arrays(ends, signed.ravel())]
+            yield [pa.array(np.diff(offsets)), pa.array(low), pa.array(high), pa.ListArray.from_arrays(ends, signed.ravel())]
 
-    return with_arrow_columns(docs, "text", "low long, high long, signature array<int>", compute, ["id"])
+    return with_arrow_columns(docs, "text", "bytes long, low long, high long, signature array<int>", compute, ["id"])
 
 
 def linked_sets(left: pd.Series, right: pd.Series) -> np.ndarray:
@@ -115,7 +115,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = stored(_sketches(texts), "sketches")
     filled = sketches.where(F.size("signature") > 0)
-    sets = stored(filled.groupBy("low", "high").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "sets")
+    sets = stored(filled.groupBy("low", "high").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.max("bytes").alias("bytes")), "sets")
     items = filled.join(sets, ["id", "low", "high"]).select("id", "signature", F.col("signature").alias("item"))
 
     def start(run: int) -> Column:
@@ -127,7 +127,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     paths = items.select("id", F.explode(F.array(*[start(r) for r in range(RUNS)])).alias("path"))
     alike = lambda a, b: F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= GROUP_SHARE * SIGNATURE
     pairs = stored(similar_pairs(items, paths, alike), "pairs")
-    links = exact_links(sets, pairs, texts.withColumnRenamed("text", "content"), linked_sets)
+    links = exact_links(sets.select("id", "copies", "bytes"), pairs, texts.withColumnRenamed("text", "content"), linked_sets)
     classes = stored(sets.join(links, "id", "left").select("low", "high", "id", "copies", "n_links", "component"), "classes")
     found = filled.select(F.col("id").alias("own"), "low", "high").join(classes.where("copies > 1 OR n_links > 0"), ["low", "high"], "left")
     empty = sketches.where(F.size("signature") == 0).select(F.col("id").alias("own"), F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
