@@ -99,3 +99,27 @@ def test_fact_store_knows_merged_batches(spark, tmp_path, monkeypatch, merge_bat
     # The next batch builds on the merged totals.
     store.merge_events(spark, *batches[1], business, 3)
     assert read() == [("b1", 201901, 2, 3.0), ("b1", 201902, 2, 3.0), ("b2", 201901, 0, 1.0)]
+
+
+def test_a_batch_writes_only_the_weeks_from_its_first_on(spark, tmp_path):
+    store = FactStore(str(tmp_path / "store"))
+    schema = "business_id string, week int, checkin_count long, reviews long, stars_sum double, stars_n long"
+    batches = [
+        [("b1", 201901, 1, 1, 4.0, 1), ("b1", 201902, 1, 0, None, 0), ("b2", 201901, 2, 0, None, 0)],
+        [("b1", 202001, 1, 0, None, 0), ("b2", 202001, 0, 1, 3.0, 1)],
+        [("b1", 202101, 1, 0, None, 0)],
+        [("b1", 201902, 0, 1, 2.0, 1)],  # Late: the ratings carried on from it change.
+    ]
+    for n, totals in enumerate(batches):
+        names = spark.createDataFrame([("b1", f"Cafe {n}", "PA", "Food"), ("b2", f"Bar {n}", "PA", None)], "business_id string, name string, state string, categories string")
+        store.merge_totals(spark, spark.createDataFrame(totals, schema), names, n)
+    for table in (store.totals, store.fact):
+        assert rows(table.history(spark).groupBy("_batch").count()) == [(0, 3), (1, 2), (2, 1), (3, 3)]
+    want = [
+        ("b1", 201901, 1, 4.0, "Cafe 3"), ("b1", 201902, 1, 2.0, "Cafe 3"), ("b1", 202001, 1, 2.0, "Cafe 3"), ("b1", 202101, 1, 2.0, "Cafe 3"),
+        ("b2", 201901, 2, 0.0, "Bar 1"), ("b2", 202001, 0, 3.0, "Bar 1"),
+    ]
+    read = lambda: rows(store.read_fact(spark).select("business_id", "week", "checkin_count", "average_stars", "name"))
+    assert read() == want
+    store.compact(spark)
+    assert read() == want

@@ -14,14 +14,15 @@ that still use them; whoever owns the table may remove them later.
 
 :class:`FactStore` keeps the weekly fact current this way: it stores the
 additive weekly totals next to the fact, and a new batch of events rewrites
-only the businesses it touches.
+only the businesses it touches, from the batch's first week on.  So a store that
+grows in the order of time writes each week about once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekpulse.operators import dimensions as D
@@ -100,12 +101,13 @@ class Changelog:
         """Current rows: for each key, the rows written by its latest batch; without keys, all rows."""
         return self._latest(self.history(spark)).drop(BATCH)
 
-    def read_keys(self, spark: SparkSession, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Current rows of the given keys, as of the batches before ``before`` if given (not one in the snapshot)."""
-        history = self.history(spark).join(keys, list(self.keys), "left_semi")
-        if before is not None:
-            history = history.where(F.col(BATCH) < before)
-        return self._latest(history).drop(BATCH)
+    def read_keys(self, spark: SparkSession, keys: DataFrame, where: Column, before: int) -> DataFrame:
+        """Current rows with the given keys (or a part of them), as of the batches before ``before`` (not one in the snapshot).
+
+        ``where`` limits the rows by their keys.
+        """
+        history = self.history(spark).where(where & (F.col(BATCH) < before))
+        return self._latest(history.join(keys, keys.columns, "left_semi")).drop(BATCH)
 
     def compact(self, spark: SparkSession, upto: int | None = None) -> None:
         """Merge the batches up to ``upto`` (all by default) into a new snapshot.
@@ -127,17 +129,17 @@ FACT_COLUMNS = ["business_id", "week", "checkin_count", "average_stars", "name",
 
 @dataclass(frozen=True)
 class FactStore:
-    """The weekly fact and its weekly totals, both replaced per touched business."""
+    """The weekly fact and its weekly totals, both replaced per touched business from a batch's first week on."""
 
     root: str
 
     @property
     def totals(self) -> Changelog:
-        return Changelog(f"{self.root.rstrip('/')}/totals", ("business_id",))
+        return Changelog(f"{self.root.rstrip('/')}/totals", ("business_id", "week"))
 
     @property
     def fact(self) -> Changelog:
-        return Changelog(f"{self.root.rstrip('/')}/fact", ("business_id",))
+        return Changelog(f"{self.root.rstrip('/')}/fact", ("business_id", "week"))
 
     def merge_totals(
         self, spark: SparkSession, new_totals: DataFrame, business: DataFrame, batch_id: int, additive: bool = True
@@ -147,18 +149,19 @@ class FactStore:
         With ``additive`` the totals of new events are added to the stored
         ones; otherwise each row replaces the stored totals of its week (the
         rows of a running streaming aggregation are already cumulative).  The
-        totals are written first, then the touched businesses' whole series is
-        rebuilt from them, so a late review changes the ratings carried into
-        the weeks after it.  Only batches before ``batch_id`` are read, so a
+        totals are written first, then the touched businesses' series is rebuilt
+        from them, from the batch's first week on, so a late review changes the
+        ratings carried into the weeks after it.  Only batches before ``batch_id`` are read, so a
         replayed batch gives the same result.  A batch that is in the snapshot
         already has been merged and is left alone.
         """
         if batch_id <= self.fact.merged_upto(spark):
             return
         new_totals = new_totals.select(*TOTAL_COLUMNS)
+        since = F.lit(new_totals.agg(F.min("week")).first()[0]).cast("int")
         if self.totals.exists(spark):
             touched = new_totals.select("business_id").distinct()
-            stored = self.totals.read_keys(spark, touched, before=batch_id)
+            stored = self.totals.read_keys(spark, touched, F.col("week") >= since, before=batch_id)
             if additive:
                 combined = S.add_totals(stored, new_totals)
             else:
@@ -172,10 +175,17 @@ class FactStore:
             self.compact(spark, batch_id - 1)
         self.totals.write(combined.select(*TOTAL_COLUMNS), batch_id, merge_after=None)
         written = self.totals.history(spark).where(F.col(BATCH) == batch_id).drop(BATCH)
-        self.write_fact(written, business, batch_id)
-
-    def write_fact(self, totals: DataFrame, business: DataFrame, batch_id: int) -> None:
-        series = S.series_from_totals(totals)
+        self.write_fact(written, business, batch_id, since)
+
+    def write_fact(self, totals: DataFrame, business: DataFrame, batch_id: int, since: Column) -> None:
+        """Store the series of ``totals``, which begin at week ``since`` with the ratings carried up to it."""
+        earlier = None
+        if self.fact.exists(spark := totals.sparkSession):
+            # A week's latest batch counts; both are compared as one number.
+            order = F.shiftleft(F.col("week").cast("long"), 43) + F.col(BATCH)
+            rows = self.fact.history(spark).where((F.col("week") < since) & (F.col(BATCH) < batch_id))
+            earlier = rows.groupBy("business_id").agg(F.max_by("average_stars", order).alias("average_stars"))
+        series = S.series_from_totals(totals, earlier=earlier)
         self.fact.write(D.enrich(series, business).select(*FACT_COLUMNS), batch_id, merge_after=None)
 
     def compact(self, spark: SparkSession, upto: int | None = None) -> None:
@@ -197,4 +207,9 @@ class FactStore:
         self.merge_totals(spark, S.weekly_totals(checkins, reviews), business, batch_id)
 
     def read_fact(self, spark: SparkSession) -> DataFrame:
-        return self.fact.read(spark).select(*FACT_COLUMNS)
+        """The current fact; a business's weeks all have its name, state and categories as last written."""
+        rows = self.fact.history(spark)
+        business = Window.partitionBy("business_id").orderBy(F.desc(BATCH))
+        rows = rows.withColumns({c: F.first(c).over(business) for c in D.FACT_ATTRIBUTES})
+        versions = Window.partitionBy("business_id", "week").orderBy(F.desc(BATCH))
+        return rows.withColumn("_version", F.row_number().over(versions)).where("_version = 1").select(*FACT_COLUMNS)
