@@ -108,3 +108,19 @@ def test_a_review_at_the_closing_moment_is_late(spark):
     rows += [("b", 4.0, written, at("2019-02-12 23:59:59")), ("c", None, written, at("2020-01-01 00:00:00"))]
     feed = spark.createDataFrame(rows, "business_id string, stars double, written timestamp_ntz, arrived timestamp_ntz")
     assert sorted(tuple(r) for r in rating_restatements(feed).collect()) == [("a", 201902, 1, 5.0, 3.5), ("c", 201902, 1, None, None)]
+
+
+def test_a_search_travels_once_a_level(spark, monkeypatch):
+    """Places in a row, made up for the test."""
+    plans, real = [], nearest.stored
+
+    def stored(df, name):
+        if name == "search":
+            plans.append(df._jdf.queryExecution().toString().split("== Physical Plan ==")[1])
+        return real(df, name)
+
+    monkeypatch.setattr(nearest, "stored", stored)
+    rows = [(f"p{i:02d}", i / 10, 0.0, ["a"]) for i in range(40)]
+    found = nearest.nearest_sharing_tag(spark.createDataFrame(rows, "id string, latitude double, longitude double, tags array<string>"), 1)
+    assert {r.id: r.other_id for r in found.collect()}["p00"] == "p01"
+    assert len(plans) > 1 and all(p.count("Exchange hashpartitioning(id#") == 1 for p in plans)

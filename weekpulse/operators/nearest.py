@@ -78,7 +78,7 @@ def nearest_sharing_tag(places: DataFrame, count: int = 5) -> DataFrame:
     left = stored(tagged.withColumn("n", F.row_number().over(spot)).where(F.col("n") <= count + 1).drop("n"), "competitors")
 
     found, level = [], 0
-    search = tagged.select("id", "tag", *AXES, F.struct(*[F.lit(0).cast("long").alias(a) for a in AXES]).alias("cube"), F.lit(0).alias("level"), F.lit(True).alias("large"))
+    search = tagged.select("id", "tag", *AXES, F.struct(*[F.lit(0).cast("long").alias(a) for a in AXES]).alias("cube"), F.lit(0).alias("level"), F.lit(True).alias("large"), F.lit(None).cast("double").alias("bound"))
     while True:
         # Competitors in small cubes stay there; those in large cubes go on to smaller ones.
         key = ["tag", "cube"]
@@ -92,9 +92,11 @@ def nearest_sharing_tag(places: DataFrame, count: int = 5) -> DataFrame:
         above = F.struct(*[F.shiftright(F.col(f"cube.{a}"), 2 if level else 0).alias(a) for a in AXES])
         inner = cubes.select("tag", above.alias("above"), F.col("cube").alias("inner"), "places", F.col("large").alias("inner_large"))
         opened = search.where("large").withColumnRenamed("cube", "above").drop("level", "large", "places").join(inner, ["tag", "above"])
-        opened = opened.select("id", "tag", *AXES, F.col("inner").alias("cube"), F.lit(level).alias("level"), F.col("inner_large").alias("large"), "places")
+        opened = opened.select("id", "tag", *AXES, F.col("inner").alias("cube"), F.lit(level).alias("level"), F.col("inner_large").alias("large"), "bound", "places")
         if level:
             opened = opened.unionByName(search.where("NOT large").select(*opened.columns))
+        # What the larger cubes ruled out doesn't travel, and one shuffle serves the windows over places and over their tags.
+        opened = opened.where(F.col("bound").isNull() | (_span(True) <= F.col("bound") + SLACK)).repartition("id")
         reach = opened.withColumns({"near": _span(True), "far": _span(False)})
         # Within the farthest corner of the cubes so far lie enough competitors, the searching place itself set aside.
         nearer = Window.partitionBy("id", "tag").orderBy("far", "near", "level", "cube").rowsBetween(Window.unboundedPreceding, Window.currentRow)
