@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from weekpulse.operators import lookups
 from weekpulse.plans import drilldown as Dd
 from weekpulse.plans import rollups as R
 from tests.oracle import assert_same_rows
@@ -42,3 +44,14 @@ def test_matches_sql_on_odd_rows(spark, data_root, name, query, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     assert_same_rows(query(spark, odd), odd, sql)
+
+
+def test_more_series_are_dealt_to_more_tasks(spark, monkeypatch):
+    """Businesses made up for the test."""
+    rows = [(f"{chr(97 + i % 26)}{i}", 202001 + w, i, f"Cafe {i % 50}", ["Food", "Bars"]) for i in range(100) for w in range(3)]
+    fact = spark.createDataFrame(rows, "business_id string, week int, checkin_count long, name string, categories array<string>")
+    want = sorted(map(tuple, lookups.running_totals_all(fact).collect()))
+    monkeypatch.setattr(lookups, "TASK_ROWS", 20)
+    found = lookups.running_totals_all(fact)
+    assert sorted(map(tuple, found.collect())) == want
+    assert found.select(F.spark_partition_id()).distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))

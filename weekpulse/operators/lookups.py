@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from weekpulse.functions.time import ISO, iso_week_end, iso_week_label, week_end, week_key, week_label
 
 TREND = "checkin_count_trend"
+# Rows that a task sorts at a time when all series are worked out at once.
+TASK_ROWS = 1_000_000
 
 
 def select_name_category(fact: DataFrame, name: str, category: str) -> DataFrame:
@@ -25,7 +27,7 @@ def select_name_category(fact: DataFrame, name: str, category: str) -> DataFrame
     return fact.where((F.col("name") == F.lit(name)) & F.array_contains("categories", F.lit(category)))
 
 
-def prefix_total(df: DataFrame, group: list[str], value: str = "checkin_count", name: str = TREND) -> DataFrame:
+def prefix_total(df: DataFrame, group: list[str], value: str = "checkin_count", name: str = TREND, tasks: int | None = None) -> DataFrame:
     """Running total of ``value`` within ``group`` in ``(week, business_id)`` order.
 
     Computed in three levels so that no task holds a whole group: rows are
@@ -33,19 +35,23 @@ def prefix_total(df: DataFrame, group: list[str], value: str = "checkin_count",
     (ordered ranges of ids), and accumulated by ``business_id`` within each
     range.  The range totals taken from the same partitions are accumulated
     over the ranges of a week, and week totals over the group's weeks; those
-    small tables give each range its offset.
+    small tables give each range its offset.  The rows are dealt to ``tasks``
+    tasks, or as the session is set.
     """
+    deal = lambda rows, keys: rows.repartition(tasks, *keys) if tasks else rows
     week_key = [*group, "week"]
     range_key = [*week_key, "_range"]
     within = Window.partitionBy(*range_key).orderBy("business_id").rowsBetween(Window.unboundedPreceding, 0)
     whole_range = Window.partitionBy(*range_key)
     rows = (
-        df.withColumn("_range", F.substring("business_id", 1, 1))
+        deal(df.withColumn("_range", F.substring("business_id", 1, 1)), range_key)
         .withColumn("_within", F.sum(value).over(within))
         .withColumn("_range_total", F.sum(value).over(whole_range))
     )
     per_range = rows.groupBy(*range_key).agg(F.first("_range_total").alias("_range_total"))
-    per_week = per_range.groupBy(*week_key).agg(F.sum("_range_total").alias("_week_total"))
+    # Where most groups have one business, there are about as many ranges as rows.
+    per_range = deal(per_range, week_key)
+    per_week = deal(per_range.groupBy(*week_key).agg(F.sum("_range_total").alias("_week_total")), group)
     earlier_weeks = Window.partitionBy(*group).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
     earlier_ranges = Window.partitionBy(*week_key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -96,7 +102,9 @@ def running_totals_all(fact: DataFrame) -> DataFrame:
     tagged = fact.where(F.col("name").isNotNull()).select(
         "name", F.explode(F.array_distinct("categories")).alias("category"), "business_id", "week", "checkin_count"
     )
-    return prefix_total(tagged, ["name", "category"]).select(
+    tasks = -(-tagged.count() // TASK_ROWS)
+    usual = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return prefix_total(tagged, ["name", "category"], tasks=tasks if tasks > usual else None).select(
         "name", "category", "business_id", "week", "checkin_count", TREND
     )
 
