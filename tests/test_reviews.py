@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import duckdb
+import numpy as np
 import pytest
 
+from weekpulse.operators import model
 from weekpulse.plans import reviews as P
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -101,3 +103,16 @@ def test_stars_model_beats_median_baseline(spark, medium):
     mae = sum(abs(pred[r] - s) for r, s in test.items()) / len(test)
     base = sum(abs(median - s) for s in test.values()) / len(test)
     assert mae <= 0.6 * base, (mae, base)
+
+
+def test_large_blocks_fit_the_same_stars_model(spark):
+    """Reviews made up for the test."""
+    texts = [("awful cold food", 1.0), ("fine but slow", 3.0), ("great warm food", 5.0)]
+    reviews = spark.createDataFrame([texts[i % 3] for i in range(60)], "text string, label double").coalesce(1)
+    pipeline = model.stars_pipeline(features=64, iterations=5)
+    classes = pipeline.getStages()[-1]
+    # A block's fixed cost, a pass over all features, has to be small beside that of its words.
+    assert classes.getMaxBlockSizeInMB() >= 16
+    large = pipeline.fit(reviews).stages[-1].coefficientMatrix.toArray()
+    classes.setMaxBlockSizeInMB(0.001)
+    assert np.allclose(large, pipeline.fit(reviews).stages[-1].coefficientMatrix.toArray(), atol=1e-6)

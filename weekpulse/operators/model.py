@@ -22,6 +22,8 @@ FEATURES = 1 << 18
 # The fit ends when an iteration improves the loss by less than this share, or at the latest after so many iterations.
 TOLERANCE = 1e-4
 ITERATIONS = 200
+# Texts are worked off in blocks, and each costs a pass over the whole feature space beside its own words.
+BLOCK_MB = 32.0
 LOWEST, HIGHEST = 1.0, 5.0
 
 
@@ -30,7 +32,8 @@ def stars_pipeline(features: int = FEATURES, reg: float = 0.1, iterations: int =
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     classes = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=reg, maxIter=iterations, tol=TOLERANCE, family="multinomial"
+        featuresCol="features", labelCol="label", regParam=reg, maxIter=iterations, tol=TOLERANCE, family="multinomial",
+        maxBlockSizeInMB=BLOCK_MB,
     )
     return Pipeline(stages=[tokens, tf, idf, classes])
 
