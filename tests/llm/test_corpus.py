@@ -244,6 +244,41 @@ def test_attention_is_causal_and_learns():
     assert np.allclose(logits / logits.sum(1, keepdims=True), (logits / logits.sum(1, keepdims=True))[0], atol=1e-5)
 
 
+def test_classes_and_attention_are_learned_from_all_texts(docs, model):
+    encoded = pieces.encode_pieces(docs, model).localCheckpoint()
+    texts = [np.array(r.piece_ids, np.int64) for r in encoded.collect()]
+    got, want = language_model.fit_attention_model(encoded, model.size, most=20), language_model.AttentionModel(texts, model.size)
+    assert (got.class_of == want.class_of).all()
+    assert np.allclose(got.following, want.following) and np.allclose(got.after_two, want.after_two)
+    # The layer is the mean of what the tasks learned, each weighted by its windows, so a text left out shows.
+    learned = []
+    for rows in (encoded, encoded.where("doc_id <> 7"), encoded):
+        fitted = language_model.AttentionModel(texts, model.size)
+        language_model.train_attention(rows, fitted, 100)
+        learned.append(fitted.params)
+    assert all(np.allclose(learned[0][n], learned[2][n]) for n in learned[0])
+    assert not all(np.allclose(learned[0][n], learned[1][n]) for n in learned[0])
+
+
+def test_scores_follow_from_the_classes_probabilities():
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(0, 300, n) for n in (0, 1, 31, 32, 33, 200, 64, 0)]
+    model = language_model.AttentionModel(texts, 300)
+    model.fit(texts, 30)
+    first = np.cumsum([0, *map(len, texts)])
+    x, targets, begin = model.windows(np.concatenate(texts), first)
+    shares = np.exp(model._forward(x)[0])
+    shares /= shares.sum(2, keepdims=True)
+    for t, (text, score) in enumerate(zip(texts, model.score(np.concatenate(texts), first))):
+        want, before, earlier = 0.0, language_model.PAD, language_model.PAD
+        for i, subword in enumerate([*text, 300]):
+            c = model.class_of[subword]
+            one = shares[begin[t] + i // language_model.BLOCK, i % language_model.BLOCK, c]
+            want += math.log10((one + model.after_two[earlier, before, c]) / 2) + model.inside[before, subword] / math.log(10)
+            before, earlier = c, before
+        assert score == pytest.approx(want, rel=1e-4)
+
+
 def test_archives_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(captures, "BLOCK_LINES", 3)
     long = "<p>" + "text " * 100
