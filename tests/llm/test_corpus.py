@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -229,6 +230,17 @@ def test_steps_are_counted_in_all_texts(docs, empty, model):
         assert all(-math.inf < r.score < 0 for r in language_model.attention_scores(encoded, fitted).collect())
 
 
+def test_scoring_tasks_share_the_tables_of_the_model(spark, docs, model):
+    encoded = pieces.encode_pieces(docs.where("doc_id < 20"), model).localCheckpoint()
+    rows = encoded.select("doc_id", "piece_ids").collect()
+    texts = [np.array(r.piece_ids, np.int64) for r in rows]
+    attention = language_model.AttentionModel(texts, model.size)
+    assert len(cloudpickle.dumps(language_model.scoring(spark, attention))) < 1 << 20
+    want = dict(zip((r.doc_id for r in rows), attention.score(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))))
+    got = {r.id: r.score for r in language_model.attention_scores(encoded, attention).collect()}
+    assert got == pytest.approx(want, rel=1e-5)
+
+
 def test_attention_is_causal_and_learns():
     rng = np.random.default_rng(1)
     texts = [np.tile(rng.integers(0, 5, 3), 40) for _ in range(80)]
