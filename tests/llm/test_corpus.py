@@ -241,6 +241,31 @@ def test_scoring_tasks_share_the_tables_of_the_model(spark, docs, model):
     assert got == pytest.approx(want, rel=1e-5)
 
 
+def test_packed_ids_are_read_like_arrays(spark, docs, model, monkeypatch):
+    kept = {}
+
+    def stored(df, name):
+        kept[name] = df.localCheckpoint()
+        return kept[name]
+
+    monkeypatch.setattr(language_model, "stored", stored)
+    monkeypatch.setattr(language_model, "read_table", lambda *_: docs)
+    scores = {r.doc_id: r.score for r in language_model.document_scores(spark, "").collect()}
+    # The table that every pass over the texts reads has two bytes an id and nothing else of a text.
+    packed = kept["encoded"]
+    assert packed.dtypes == [("doc_id", "bigint"), ("piece_ids", "binary")]
+    ids = {r.doc_id: np.frombuffer(r.piece_ids, np.uint16).tolist() for r in packed.collect()}
+    assert ids == {r.doc_id: r.piece_ids for r in pieces.encode_pieces(docs, model).collect()}
+    # Arrays in the same tasks give the same scores.
+    unpack = F.udf(lambda value: np.frombuffer(value, np.uint16).tolist(), "array<int>")
+    arrays = packed.withColumn("piece_ids", unpack("piece_ids"))
+    fitted = language_model.fit_attention_model(arrays.where(language_model.fold("doc_id", language_model.FOLDS) != 0), model.size)
+    assert {r.id: r.score for r in language_model.attention_scores(arrays, fitted).collect()} == pytest.approx(scores)
+    # Two bytes are too few for a larger vocabulary.
+    monkeypatch.setattr(model, "size", (1 << 16) + 1)
+    assert dict(pieces.encode_pieces(docs, model, packed=True).dtypes)["piece_ids"] == "array<int>"
+
+
 def test_attention_is_causal_and_learns():
     rng = np.random.default_rng(1)
     texts = [np.tile(rng.integers(0, 5, 3), 40) for _ in range(80)]
